@@ -104,3 +104,26 @@ REJECTS = T.StructType([
     T.StructField("last_name", T.StringType()),
     T.StructField("detail", T.StringType()),
 ])
+
+# Typed drinks rows (the export after parsing).
+DRINK_ROWS = T.StructType([
+    T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("purchased_at", T.TimestampNTZType()),
+    T.StructField("purchase_date", T.DateType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("amount", T.DecimalType(18, 2)),
+    T.StructField("paid_status", T.StringType()),
+    T.StructField("note", T.StringType()),
+])
+
+OPEN_BALANCES = T.StructType([
+    T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("open_amount", T.DecimalType(28, 2)),
+    T.StructField("open_lines", T.LongType()),
+    T.StructField("open_quantity", T.LongType()),
+    T.StructField("first_purchase", T.TimestampNTZType()),
+    T.StructField("last_purchase", T.TimestampNTZType()),
+])
