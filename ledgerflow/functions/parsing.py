@@ -32,24 +32,30 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _int(c: Column) -> Column:
+    return c.try_cast("int")
 
 
 def purchase_timestamp(c: str | Column) -> Column:
     """``d.M.yyyy H:mm`` text to ``timestamp_ntz``; null unless a real time.
 
-    Built from the captured parts with ``try_make_timestamp_ntz`` so that
+    One regular expression checks the shape; the parts are then cut out with
+    plain string searches and assembled with ``try_make_timestamp_ntz``, so
     ``31.02.2024`` and hour 24 give null and the result never depends on the
     session time zone.
     """
     c = _col(c)
-    p = PURCHASE_TIME_PATTERN
+    date = F.substring_index(c, " ", 1)
+    time = F.substring_index(c, " ", -1)
     return F.when(
-        c.rlike(p),
+        c.rlike(PURCHASE_TIME_PATTERN),
         F.try_make_timestamp_ntz(
-            _group(c, p, 3), _group(c, p, 2), _group(c, p, 1),
-            _group(c, p, 4), _group(c, p, 5), F.lit(0),
+            _int(F.substring_index(date, ".", -1)),
+            _int(F.substring_index(F.substring_index(date, ".", 2), ".", -1)),
+            _int(F.substring_index(date, ".", 1)),
+            _int(F.substring_index(time, ":", 1)),
+            _int(F.substring_index(time, ":", -1)),
+            F.lit(0),
         ),
     )
 
@@ -57,20 +63,22 @@ def purchase_timestamp(c: str | Column) -> Column:
 def play_date(c: str | Column) -> Column:
     """``d.M.yyyy`` text to ``date``; null unless a real calendar date."""
     c = _col(c)
-    p = PLAY_DATE_PATTERN
     ts = F.try_make_timestamp_ntz(
-        _group(c, p, 3), _group(c, p, 2), _group(c, p, 1), F.lit(0), F.lit(0), F.lit(0)
+        _int(F.substring_index(c, ".", -1)),
+        _int(F.substring_index(F.substring_index(c, ".", 2), ".", -1)),
+        _int(F.substring_index(c, ".", 1)),
+        F.lit(0), F.lit(0), F.lit(0),
     )
-    return F.when(c.rlike(p), F.to_date(ts))
+    return F.when(c.rlike(PLAY_DATE_PATTERN), F.to_date(ts))
 
 
 def clock_time(c: str | Column) -> Column:
     """``H:mm Uhr`` text to ``HH:mm:ss``; null unless hour <= 23, minute <= 59."""
     c = _col(c)
-    p = CLOCK_TIME_PATTERN
-    h, m = _group(c, p, 1), _group(c, p, 2)
+    hm = F.substring_index(c, " ", 1)
+    h, m = _int(F.substring_index(hm, ":", 1)), _int(F.substring_index(hm, ":", -1))
     return F.when(
-        c.rlike(p) & (h <= 23) & (m <= 59),
+        c.rlike(CLOCK_TIME_PATTERN) & (h <= 23) & (m <= 59),
         F.format_string("%02d:%02d:00", h, m),
     )
 
@@ -95,7 +103,7 @@ def quantity(c: str | Column) -> Column:
     c = _col(c)
     return F.when(
         c.rlike(QUANTITY_PATTERN),
-        F.regexp_extract(c, r"^(-?\d+)", 1).try_cast("int"),
+        F.substring_index(c, ".", 1).try_cast("int"),
     )
 
 

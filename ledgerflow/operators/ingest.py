@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import config, schemas
 from ledgerflow.functions import cleaning, parsing
+from ledgerflow.sources.exports import spread
 
 DRINK_TYPED = (
     "first_name", "last_name", "purchased_at", "purchase_date", "product",
@@ -42,7 +43,7 @@ def type_drink_rows(raw: DataFrame) -> DataFrame:
     ts = parsing.purchase_timestamp("purchased_at")
     amt = parsing.amount("amount")
     qty = parsing.quantity("quantity")
-    typed = raw.select(
+    typed = spread(raw).select(
         "first_name", "last_name",
         ts.alias("purchased_at_ts"),
         "product",
@@ -121,7 +122,7 @@ def type_drink_ledger(raw: DataFrame, unpaid_status: str = config.UNPAID_STATUS)
     """
     unpaid = F.col("paid_status") == F.lit(unpaid_status)
     ts = _guard(parsing.purchase_timestamp("purchased_at"), "purchased_at", unpaid, "purchased_at")
-    return raw.select(
+    return spread(raw).select(
         "first_name", "last_name",
         ts.alias("purchased_at"),
         F.to_date(ts).alias("purchase_date"),
@@ -189,7 +190,7 @@ def _booked_at(df: DataFrame) -> DataFrame:
 def type_court_rows(raw: DataFrame) -> DataFrame:
     """Add typed columns, payer names and a quarantine ``reason`` to court
     export rows (first failing of bad_date, bad_time, bad_amount, bad_name)."""
-    typed = _booked_at(raw.select(_court_typed_columns(
+    typed = _booked_at(spread(raw).select(_court_typed_columns(
         parsing.play_date("play_date"),
         parsing.clock_time("start_time"),
         parsing.clock_time("end_time"),
@@ -232,7 +233,7 @@ def type_court_ledger(raw: DataFrame, unpaid_status: str = config.UNPAID_STATUS)
     """Type the court ledger like the export, dropping no row; fail on an
     unreadable date, time or amount in an unpaid row."""
     unpaid = F.col("paid_status") == F.lit(unpaid_status)
-    return _booked_at(raw.select(_court_typed_columns(
+    return _booked_at(spread(raw).select(_court_typed_columns(
         _guard(parsing.play_date("play_date"), "play_date", unpaid, "play_date"),
         _guard(parsing.clock_time("start_time"), "start_time", unpaid, "start_time"),
         _guard(parsing.clock_time("end_time"), "end_time", unpaid, "end_time"),

@@ -25,6 +25,7 @@ from ledgerflow import schemas
 from ledgerflow.config import BillingConfig
 from ledgerflow.operators import ingest, invoices, matching, numbering, reconcile, rollup
 from ledgerflow.plans.matching import PayerMatch
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import exports
 from ledgerflow.sources.runs import RunStore
 from ledgerflow.sources.tables import InputTables
@@ -120,7 +121,11 @@ class DrinksBilling:
     # -- roll-up ----------------------------------------------------------
     @cached_property
     def days(self) -> DataFrame:
-        return rollup.day_summaries(self.unbilled)
+        """Payer-day summaries, materialised once in the shared checkpoint
+        folder: totals, numbering, items and the outbox all read them, and
+        they are far smaller than the rows they summarise."""
+        checkpoint_root(self.bookings_raw.sparkSession)
+        return rollup.day_summaries(self.unbilled).checkpoint(eager=True)
 
     @cached_property
     def payer_totals(self) -> DataFrame:

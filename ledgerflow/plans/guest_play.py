@@ -20,6 +20,7 @@ from ledgerflow.config import BillingConfig
 from ledgerflow.operators import ingest, invoices, matching, numbering, reconcile, rollup
 from ledgerflow.plans.drinks import issued_with_committed, ledger_with_committed, read_ledger
 from ledgerflow.plans.matching import PayerMatch
+from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import exports
 from ledgerflow.sources.runs import RunStore
 from ledgerflow.sources.tables import InputTables
@@ -73,7 +74,10 @@ class GuestPlayBilling:
 
     @cached_property
     def unbilled(self) -> DataFrame:
-        return reconcile.unbilled_court(self.valid, self.ledger, self.cfg.unpaid_status)
+        """Unbilled court bookings, materialised once in the shared checkpoint
+        folder, since totals, items and the ledger rows all read them."""
+        checkpoint_root(self.bookings_raw.sparkSession)
+        return reconcile.unbilled_court(self.valid, self.ledger, self.cfg.unpaid_status).checkpoint(eager=True)
 
     @cached_property
     def totals(self) -> DataFrame:
