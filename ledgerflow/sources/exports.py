@@ -47,8 +47,11 @@ def spread(df: DataFrame) -> DataFrame:
     A small export is often one file with one row group, which Spark can only
     read as one task, and the text parsing after the scan would then run on a
     single core.  A large export already has many splits and is left as it is,
-    so no shuffle is added where parallelism exists.
+    so no shuffle is added where parallelism exists.  Streams are left as they
+    are; each micro-batch is planned on its own.
     """
+    if df.isStreaming:
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
