@@ -100,15 +100,14 @@ def rank_in_order(df: DataFrame, order=schemas.PAYER, partitions: int | None = N
 def number_payers(billable: DataFrame, mark: DataFrame, run_date: dt.date, keys=schemas.PAYER) -> DataFrame:
     """Billable payers with ``rank``, ``seq`` and ``inv_number``.
 
-    ``mark`` is the one-row result of :func:`high_water`; joining it on a
-    constant keeps the plan lazy without a cross join of unbounded sides.
+    ``mark`` is the one-row result of :func:`high_water`; its single number is
+    fetched once and added to the ranks as a literal.
     """
+    hw = mark.select("high_water").first()["high_water"]
     ranked = rank_in_order(billable, keys)
-    hw = mark.select(F.lit(1).alias("_one"), "high_water")
-    out = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(hw), "_one").drop("_one")
-    return out.withColumn("seq", F.col("high_water") + F.col("rank")).withColumn(
+    return ranked.withColumn("seq", (F.lit(hw) + F.col("rank")).cast("bigint")).withColumn(
         "inv_number", F.concat_ws("-", F.lit(str(run_date.year)), F.col("seq").cast("string"))
-    ).drop("high_water")
+    )
 
 
 def duplicate_numbers(invoices: DataFrame) -> DataFrame:
