@@ -59,15 +59,33 @@ GUEST_ITEM_ORDER = ("play_date", "start_time", "end_time", "court", "amount", "d
 
 
 def guest_items(unbilled_court: DataFrame, cfg: BillingConfig, keys=schemas.PAYER) -> DataFrame:
-    """One item per unbilled court booking, titled with time and duration."""
-    pos = F.row_number().over(Window.partitionBy(*keys).orderBy(*GUEST_ITEM_ORDER))
+    """One item per unbilled court booking, titled with time and duration.
+
+    The position ranks a booking within its payer.  It is computed in two
+    steps so that no task has to sort all bookings of one payer: bookings per
+    payer and day are counted (one row per day), each day's offset is the
+    running count of the payer's earlier days, and a ``row_number`` within the
+    payer and day adds the rest.
+    """
+    day_keys = [*keys, "play_date"]
+    per_day = unbilled_court.groupBy(*day_keys).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_day.select(
+        *day_keys,
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy(*keys).orderBy("play_date").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    within = F.row_number().over(Window.partitionBy(*day_keys).orderBy(*GUEST_ITEM_ORDER[1:]))
     title = F.concat(
         F.lit("Gastspielerposten am "), F.col("booked_at"),
         F.lit(", Dauer: "), cleaning.blank("duration"),
     )
-    return unbilled_court.select(
+    return unbilled_court.join(offsets, day_keys, "inner").select(
         *keys,
-        pos.cast("int").alias("position"),
+        (F.col("_offset") + within).cast("int").alias("position"),
         title.alias("title"),
         F.col("amount").alias("unit_price"),
     ).select(*keys, "position", "title", *_item_tail(F.lit(cfg.guest_note), cfg.guest_account))
