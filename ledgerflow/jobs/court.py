@@ -74,3 +74,9 @@ def guest_invoice_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_guest_play(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payers, bookings and amount per outcome, writing nothing."""
     return _run(spark, tables_dir).preview
+
+
+def guest_play_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row of the guest-fee run: invoices, items, invoiced and
+    open amount, rejected payers and rows, first and last number."""
+    return _run(spark, tables_dir).summary

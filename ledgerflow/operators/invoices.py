@@ -143,3 +143,34 @@ def outbox(headers: DataFrame, items: DataFrame, contacts: DataFrame, cfg: Billi
             F.coalesce("items", F.array().cast(schemas.INVOICE_OUTBOX["items"].dataType)).alias("items"),
         )
     )
+
+
+def run_summary(headers: DataFrame, open_amounts: DataFrame, rejects: DataFrame) -> DataFrame:
+    """One row for the treasurer: invoices, items, invoiced and open amount,
+    rejected payers and rows, and the first and last number issued.
+
+    ``headers`` are the run's invoice headers (``total_price``,
+    ``item_count``, ``inv_number``, ``seq``), ``open_amounts`` one ``amount``
+    per payer with an open balance, ``rejects`` the run's reject rows.  The
+    three are tagged and unioned, so one global aggregate (partial on every
+    task, one row per task shuffled) gives the row without any join.
+    """
+    inv = headers.select(
+        F.lit("invoice").alias("kind"), F.col("total_price").alias("amount"),
+        "item_count", "inv_number", "seq",
+    )
+    opened = open_amounts.select(F.lit("open").alias("kind"), "amount")
+    rej = rejects.select(F.lit("reject").alias("kind"), "stage")
+    u = inv.unionByName(opened, allowMissingColumns=True).unionByName(rej, allowMissingColumns=True)
+    is_inv, is_open = F.col("kind") == "invoice", F.col("kind") == "open"
+    money = "decimal(28,2)"
+    return u.agg(
+        F.count(F.when(is_inv, 1)).alias("invoices"),
+        F.coalesce(F.sum(F.when(is_inv, F.col("item_count"))), F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce(F.sum(F.when(is_inv, F.col("amount"))), F.lit(0)).cast(money).alias("invoiced_amount"),
+        F.coalesce(F.sum(F.when(is_open, F.col("amount"))), F.lit(0)).cast(money).alias("open_amount"),
+        F.count(F.when(F.col("stage") == "payer", 1)).alias("rejected_payers"),
+        F.count(F.when(F.col("stage") == "booking", 1)).alias("rejected_lines"),
+        F.min_by("inv_number", "seq").alias("first_number"),
+        F.max_by("inv_number", "seq").alias("last_number"),
+    )

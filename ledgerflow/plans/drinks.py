@@ -216,30 +216,9 @@ class DrinksBilling:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """One row for the treasurer: counts, amounts and the number range.
-
-        Invoices, open payers and rejects are tagged and unioned, so one
-        aggregate over their union gives the row without joining anything.
-        """
-        inv = self.invoices.select(
-            F.lit("invoice").alias("kind"), F.col("total_price").alias("amount"),
-            "item_count", "inv_number", "seq",
-        )
-        opened = self.payer_totals.select(F.lit("open").alias("kind"), F.col("total_price").alias("amount"))
-        rej = self.rejects.select(F.lit("reject").alias("kind"), "stage")
-        u = inv.unionByName(opened, allowMissingColumns=True).unionByName(rej, allowMissingColumns=True)
-        is_inv, is_open = F.col("kind") == "invoice", F.col("kind") == "open"
-        money = "decimal(28,2)"
-        return u.agg(
-            F.count(F.when(is_inv, 1)).alias("invoices"),
-            F.coalesce(F.sum(F.when(is_inv, F.col("item_count"))), F.lit(0)).cast("bigint").alias("items"),
-            F.coalesce(F.sum(F.when(is_inv, F.col("amount"))), F.lit(0)).cast(money).alias("invoiced_amount"),
-            F.coalesce(F.sum(F.when(is_open, F.col("amount"))), F.lit(0)).cast(money).alias("open_amount"),
-            F.count(F.when(F.col("stage") == "payer", 1)).alias("rejected_payers"),
-            F.count(F.when(F.col("stage") == "booking", 1)).alias("rejected_lines"),
-            F.min_by("inv_number", "seq").alias("first_number"),
-            F.max_by("inv_number", "seq").alias("last_number"),
-        )
+        """One row for the treasurer: counts, amounts and the number range."""
+        opened = self.payer_totals.select(F.col("total_price").alias("amount"))
+        return invoices.run_summary(self.invoices, opened, self.rejects)
 
 
 def run_drinks_billing(

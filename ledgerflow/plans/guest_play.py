@@ -148,6 +148,13 @@ class GuestPlayBilling:
         )
 
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row for the treasurer: counts, amounts and the number range."""
+        opened = self.totals.select(F.col("total").alias("amount"))
+        return invoices.run_summary(self.invoices, opened, self.rejects)
+
+
 def run_guest_play_billing(
     spark: SparkSession,
     tables: InputTables,

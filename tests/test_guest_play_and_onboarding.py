@@ -54,6 +54,9 @@ def test_guest_run_items_and_numbers_after_drinks_run(spark, tmp_root):
     ]
     reasons = sorted((r["stage"], r["reason"]) for r in g.rejects.collect())
     assert reasons == [("booking", "bad_name"), ("booking", "bad_time"), ("payer", "no_contact")]
+    total = g.summary.collect()
+    assert [tuple(r) for r in total] == [
+        (1, 2, Decimal("10.00"), Decimal("20.00"), 1, 2, "2024-43", "2024-43")]
     run_guest_play_billing(spark, t, runs, CFG)
     again = GuestPlayBilling.from_tables(spark, t, CFG, RunStore(spark, runs))
     assert again.invoices.count() == 0
