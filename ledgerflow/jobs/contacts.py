@@ -73,7 +73,7 @@ def unmatched_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ambiguous_payer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payers whose match is not unique."""
     r = _run(spark, tables_dir)
-    return matching.ambiguous(r.match.matches, r.roster)
+    return r.match.ambiguous
 
 
 def guest_contact_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,17 +144,43 @@ def payers_with_contacts(with_roster: DataFrame, person: DataFrame) -> DataFrame
     )
 
 
-def match_outcomes(matches: DataFrame, keys=schemas.PAYER) -> DataFrame:
+def _contact_groups(person: DataFrame, keys=schemas.PAYER) -> DataFrame:
+    """Person contacts per (names, zip): how many, and the largest id, label
+    and payment method (the values themselves when there is one)."""
+    return person.groupBy(
+        F.col("first_name").alias(keys[0]),
+        F.col("family_name").alias(keys[1]),
+        F.col("zip").alias("postcode"),
+    ).agg(
+        F.count(F.lit(1)).alias("c_n"),
+        F.max("id").alias("c_id"),
+        F.max("label").alias("c_label"),
+        F.max("method_of_payment").alias("c_method"),
+    )
+
+
+def match_outcomes(payers: DataFrame, roster: DataFrame, person: DataFrame, keys=schemas.PAYER) -> DataFrame:
     """One row per payer: match row count, the single match and its outcome.
 
-    A grouped aggregate (partial on each task) instead of a window, so the
-    rows of a payer are never gathered in one place.
+    The count is that of :func:`payers_with_contacts` (one row per roster row
+    and matching contact, one row for a roster row or payer without a match),
+    but the pairs are never formed: roster rows are counted per name and
+    postcode, contacts per names and zip, the two counts are joined one to one
+    and multiplied.  A name that the roster and the contacts both hold many
+    times therefore costs one row per postcode, not one per pair.  All
+    groupings are partial on each task before the shuffle.
     """
-    agg = matches.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("match_rows"),
-        F.max("contact_id").alias("any_contact"),
-        F.max("label").alias("any_label"),
-        F.max("method_of_payment").alias("any_method"),
+    r = roster.groupBy(*keys, "postcode").agg(F.count(F.lit(1)).alias("r_n"))
+    per_postcode = (
+        payers.select(*keys)
+        .join(r, list(keys), "left")
+        .join(_contact_groups(person, keys), [*keys, "postcode"], "left")
+    )
+    agg = per_postcode.groupBy(*keys).agg(
+        F.sum(F.coalesce("r_n", F.lit(1)) * F.coalesce("c_n", F.lit(1))).cast("bigint").alias("match_rows"),
+        F.max("c_id").alias("any_contact"),
+        F.max("c_label").alias("any_label"),
+        F.max("c_method").alias("any_method"),
     )
     single = F.col("match_rows") == 1
     outcome = (
@@ -209,17 +235,38 @@ def unmatched(payers: DataFrame, roster: DataFrame, contacts: DataFrame, keys=sc
     )
 
 
-def ambiguous(matches: DataFrame, roster: DataFrame, keys=schemas.PAYER) -> DataFrame:
-    """Payers with several match rows, their roster row count and contact ids."""
-    agg = matches.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("match_rows"),
-        F.array_sort(F.collect_set("contact_id")).alias("contact_ids"),
-    ).where(F.col("match_rows") > 1)
+def ambiguous(outcomes: DataFrame, roster: DataFrame, person: DataFrame, keys=schemas.PAYER) -> DataFrame:
+    """Payers with several match rows, their roster row count and the
+    distinct ids of the contacts they match.
+
+    The ids come from the payer's distinct roster postcodes joined to the
+    contacts, so each matching contact appears once however often the roster
+    repeats the name.
+    """
+    amb = outcomes.where(F.col("match_rows") > 1).select(*keys, "match_rows")
     rc = roster.groupBy(*keys).agg(F.count(F.lit(1)).alias("roster_rows"))
-    return agg.join(rc, list(keys), "left").select(
-        *keys, "match_rows",
-        F.coalesce("roster_rows", F.lit(0)).alias("roster_rows"),
-        "contact_ids",
+    postcodes = roster.where(F.col("postcode").isNotNull()).select(*keys, "postcode").distinct()
+    c = person.select(
+        F.col("first_name").alias(keys[0]),
+        F.col("family_name").alias(keys[1]),
+        F.col("zip").alias("postcode"),
+        F.col("id").alias("contact_id"),
+    )
+    ids = (
+        amb.select(*keys)
+        .join(postcodes, list(keys), "inner")
+        .join(c, [*keys, "postcode"], "inner")
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_set("contact_id")).alias("contact_ids"))
+    )
+    return (
+        amb.join(rc, list(keys), "left")
+        .join(ids, list(keys), "left")
+        .select(
+            *keys, "match_rows",
+            F.coalesce("roster_rows", F.lit(0)).cast("bigint").alias("roster_rows"),
+            F.coalesce("contact_ids", F.array().cast("array<bigint>")).alias("contact_ids"),
+        )
     )
 
 

@@ -40,7 +40,12 @@ class PayerMatch:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Per payer: match_rows, outcome, contact_id, label, method_of_payment."""
-        return matching.match_outcomes(self.matches)
+        return matching.match_outcomes(self.payers, self.roster, self.person_contacts)
+
+    @cached_property
+    def ambiguous(self) -> DataFrame:
+        """Payers whose match is not unique, with roster rows and contact ids."""
+        return matching.ambiguous(self.outcomes, self.roster, self.person_contacts)
 
     @cached_property
     def billable(self) -> DataFrame:

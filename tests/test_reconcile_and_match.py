@@ -94,3 +94,31 @@ def test_match_outcomes(spark, tmp_root):
     open_total = sum(x["total_price"] for x in r.payer_totals.collect())
     preview = sum(x["amount"] for x in r.preview.collect())
     assert open_total == preview == Decimal("10.00")
+
+
+def test_match_counts_equal_the_row_pairs_without_forming_them(spark, tmp_root):
+    # Repeated names on both sides: the outcome counts must equal the rows of
+    # the roster-to-contact join, computed here by brute force.
+    drinks = [(f, l, "01.12.2024 10:00", "W", "1", "1,00", U, None)
+              for f, l in [("Rep", "Eat"), ("One", "Nul"), ("Sol", "O"), ("No", "Roster"), ("Uni", "Que")]]
+    roster = [roster_row("Rep", "Eat")] * 3 + [roster_row("Rep", "Eat", postcode="1067")] + [
+        roster_row("One", "Nul", postcode=None), roster_row("Sol", "O"), roster_row("Uni", "Que")]
+    contacts = [contact_row(1, "Rep", "Eat"), contact_row(2, "Rep", "Eat"), contact_row(3, "Rep", "Eat", zip_="01067"),
+                contact_row(4, "One", "Nul", zip_=None), contact_row(5, "Sol", "O", groups=(OTHER,)),
+                contact_row(6, "Uni", "Que", groups=(GUEST,)), contact_row(7, "Uni", "Que", groups=(COMPANY,))]
+    r = run_of(spark, tmp_root, drinks=drinks, roster=roster, contacts=contacts)
+    pairs = {}
+    for row in r.match.matches.collect():
+        pairs[(row["first_name"], row["last_name"])] = pairs.get((row["first_name"], row["last_name"]), 0) + 1
+    got = {(o["first_name"], o["last_name"]): (o["match_rows"], o["outcome"], o["contact_id"])
+           for o in r.match.outcomes.collect()}
+    assert {k: v[0] for k, v in got.items()} == pairs
+    assert got == {
+        ("Rep", "Eat"): (7, "ambiguous_match", None),
+        ("One", "Nul"): (1, "no_contact", None),
+        ("Sol", "O"): (1, "unknown_group", 5),
+        ("No", "Roster"): (1, "no_contact", None),
+        ("Uni", "Que"): (1, "invoiced", 6),
+    }
+    amb = [(a["match_rows"], a["roster_rows"], a["contact_ids"]) for a in r.match.ambiguous.collect()]
+    assert amb == [(7, 4, [1, 2, 3])]
