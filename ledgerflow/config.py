@@ -105,6 +105,12 @@ class BillingConfig:
     # Regular expression whose first group is the sequence of a number of the
     # run year; ``None`` means ``^<run year>-(\d+)``.
     sequence_pattern: str | None = None
+    # Payment method of new guest contacts: (roster payment type, method id)
+    # pairs and the id for every other type.  No pairs: every guest gets the
+    # default.  A rule once considered for the roster was
+    # (("Lastschrift", 1), ("Rechnung", 2)) with 4 for the rest.
+    payment_methods: tuple[tuple[str, int], ...] = ()
+    payment_method_default: int = 2
 
     @property
     def run_year(self) -> int:

@@ -51,6 +51,24 @@ def group_ids(groups: str | Column) -> Column:
     )
 
 
+def payment_method(payment_type: str | Column, mapping=(), default: int = 2) -> Column:
+    """Payment method id for a new contact from the roster's payment type.
+
+    ``mapping`` holds (payment type, method id) pairs compared exactly; a type
+    not in it, null included, gets ``default``.  With no pairs every row gets
+    ``default``, which is how guests are created today.
+    """
+    out = F.lit(default)
+    if mapping:
+        t = _col(payment_type)
+        chain = None
+        for kind, method in mapping:
+            cond = t == F.lit(kind)
+            chain = F.when(cond, F.lit(method)) if chain is None else chain.when(cond, F.lit(method))
+        out = chain.otherwise(F.lit(default))
+    return out.cast("int")
+
+
 def clean_players(c: str | Column) -> Column:
     """Three passes over the player list, in order, each over the whole text:
     two blanks to one, ``'; '`` to ``';'``, ``' ;'`` to ``';'``."""

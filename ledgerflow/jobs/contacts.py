@@ -79,7 +79,7 @@ def ambiguous_payer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def guest_contact_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every roster row mapped to a guest contact record."""
     r = _run(spark, tables_dir)
-    return matching.guest_contact_records(r.roster, r.groups)
+    return matching.guest_contact_records(r.roster, r.groups, r.cfg.payment_methods, r.cfg.payment_method_default)
 
 
 def onboard_guests(spark: SparkSession, tables_dir: str) -> DataFrame:

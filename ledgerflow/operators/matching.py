@@ -351,8 +351,12 @@ def near_miss_contacts(no_contact: DataFrame, person: DataFrame, keys=schemas.PA
     )
 
 
-def guest_contact_records(roster: DataFrame, groups: GroupIds) -> DataFrame:
-    """Cleaned roster rows mapped to new guest contact records."""
+def guest_contact_records(roster: DataFrame, groups: GroupIds, payment_methods=(), payment_default: int = 2) -> DataFrame:
+    """Cleaned roster rows mapped to new guest contact records.
+
+    The payment method comes from :func:`cleaning.payment_method`; with no
+    pairs it is ``payment_default`` for everyone.
+    """
     b = cleaning.blank
     return roster.select(
         "first_name",
@@ -368,7 +372,7 @@ def guest_contact_records(roster: DataFrame, groups: GroupIds) -> DataFrame:
         b("iban").alias("iban"),
         b("bic").alias("bic"),
         b("mandate").alias("sepa_mandate"),
-        F.lit(2).cast("int").alias("method_of_payment"),
+        cleaning.payment_method("payment_type", payment_methods, payment_default).alias("method_of_payment"),
         F.lit(1).cast("int").alias("preferred_email_field"),
         F.lit(0).cast("int").alias("preferred_communication_way"),
         F.lit(False).alias("is_company"),

@@ -30,7 +30,9 @@ def new_guest_records(run: DrinksBilling, committed: DataFrame | None = None) ->
     unmatched = matching.unmatched(payers, run.roster, run.contacts)
     eligible = unmatched.where((F.col("roster_rows") == 1) & F.col("postcode").isNotNull())
     roster = run.roster.join(eligible.select(*schemas.PAYER), list(schemas.PAYER), "left_semi")
-    records = matching.guest_contact_records(roster, run.groups)
+    records = matching.guest_contact_records(
+        roster, run.groups, run.cfg.payment_methods, run.cfg.payment_method_default
+    )
     if committed is not None:
         keys = ["first_name", "family_name", "zip"]
         records = records.join(committed.select(*keys), keys, "left_anti")

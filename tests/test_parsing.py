@@ -79,3 +79,10 @@ def test_payment_information(spark):
     df = spark.range(6).select(F.col("id").cast("int").alias("m"))
     assert [r[0] for r in df.select(cleaning.payment_information("m")).collect()] == [
         "other", "debit", "account", "other", "other", "other"]
+
+
+def test_payment_method_of_new_guests(spark):
+    values = ["Lastschrift", "Rechnung", "Bar", None, " Lastschrift"]
+    assert one_col(spark, values, cleaning.payment_method) == [2, 2, 2, 2, 2]
+    rule = (("Lastschrift", 1), ("Rechnung", 2))
+    assert one_col(spark, values, lambda c: cleaning.payment_method(c, rule, 4)) == [1, 2, 4, 4, 4]
