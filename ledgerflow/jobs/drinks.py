@@ -20,8 +20,9 @@ from ledgerflow.sources.tables import InputTables
 DRINK_OUT = ingest.DRINK_TYPED
 
 
-def billing(spark: SparkSession, tables_dir: str, cfg: BillingConfig | None = None) -> DrinksBilling:
-    return DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir), cfg)
+def billing(spark: SparkSession, tables_dir: str, cfg: BillingConfig | None = None,
+            reuse_unbilled: bool = False) -> DrinksBilling:
+    return DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir), cfg, reuse_unbilled=reuse_unbilled)
 
 
 def ingest_drink_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def build_daily_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billing_ledger_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw export rows the run appends to the ledger."""
-    return billing(spark, tables_dir).ledger_delta
+    return billing(spark, tables_dir, reuse_unbilled=True).ledger_delta
 
 
 def billing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +135,7 @@ def payer_match_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after the run: earlier rows plus the rows billed now."""
-    b = billing(spark, tables_dir)
+    b = billing(spark, tables_dir, reuse_unbilled=True)
     return reconcile.append_rows(b.ledger_raw.select(*schemas.DRINK_COLUMNS), b.ledger_delta)
 
 

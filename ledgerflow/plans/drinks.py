@@ -79,10 +79,14 @@ class DrinksBilling:
     contact_groups: DataFrame
     issued_raw: DataFrame
     cfg: BillingConfig
+    # Materialise the unbilled rows once (see :attr:`unbilled_rows`); worth it
+    # when both the invoices and the billed ledger rows are produced.
+    reuse_unbilled: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: InputTables, cfg: BillingConfig | None = None,
-                    store: RunStore | None = None, first_run: bool = False) -> "DrinksBilling":
+                    store: RunStore | None = None, first_run: bool = False,
+                    reuse_unbilled: bool = False) -> "DrinksBilling":
         cfg = cfg or BillingConfig()
         ledger = read_ledger(spark, tables.billed_ledger, first_run, exports.read_drink_export,
                              schemas.DRINK_COLUMNS, tables.fmt)
@@ -94,6 +98,7 @@ class DrinksBilling:
             contact_groups=exports.read_contact_groups(spark, tables.contact_groups),
             issued_raw=issued_with_committed(exports.read_issued_invoices(spark, tables.issued_invoices), store),
             cfg=cfg,
+            reuse_unbilled=reuse_unbilled,
         )
 
     # -- intake -----------------------------------------------------------
@@ -118,6 +123,23 @@ class DrinksBilling:
         """Valid unpaid rows that the ledger does not cancel, raw texts kept."""
         return reconcile.unbilled_drinks(self.valid, self.ledger, self.cfg.unpaid_status)
 
+    @cached_property
+    def unbilled_rows(self) -> DataFrame:
+        """:attr:`unbilled`, materialised once in the shared checkpoint folder
+        when ``reuse_unbilled`` is set.
+
+        The day summaries and the ledger rows billed now both start from these
+        rows; without the checkpoint the export and the ledger are read, typed
+        and shuffled for the anti join twice.  Once earlier runs exist, the
+        unbilled rows are the small difference between two large tables, so
+        writing them costs little.  A job that only needs the invoices skips
+        the write.
+        """
+        if not self.reuse_unbilled:
+            return self.unbilled
+        checkpoint_root(self.bookings_raw.sparkSession)
+        return self.unbilled.checkpoint(eager=True)
+
     # -- roll-up ----------------------------------------------------------
     @cached_property
     def days(self) -> DataFrame:
@@ -125,7 +147,7 @@ class DrinksBilling:
         folder: totals, numbering, items and the outbox all read them, and
         they are far smaller than the rows they summarise."""
         checkpoint_root(self.bookings_raw.sparkSession)
-        return rollup.day_summaries(self.unbilled).checkpoint(eager=True)
+        return rollup.day_summaries(self.unbilled_rows).checkpoint(eager=True)
 
     @cached_property
     def payer_totals(self) -> DataFrame:
@@ -182,7 +204,7 @@ class DrinksBilling:
     @cached_property
     def ledger_delta(self) -> DataFrame:
         """Exactly the billed rows, as the export wrote them."""
-        rows = reconcile.rows_of_payers(self.unbilled, self.numbered)
+        rows = reconcile.rows_of_payers(self.unbilled_rows, self.numbered)
         return ingest.raw_drink_columns(rows)
 
     @cached_property
@@ -239,7 +261,7 @@ def run_drinks_billing(
     """
     cfg = cfg or BillingConfig()
     store = RunStore(spark, runs_root)
-    run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run)
+    run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True)
     if dry_run:
         return {"preview": run.preview.collect()}
     pending = store.begin(RUN_KIND, cfg.run_date)
