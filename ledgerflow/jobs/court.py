@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
-from ledgerflow.operators import ingest
+from ledgerflow.operators import ingest, reconcile
 from ledgerflow.plans.guest_play import GuestPlayBilling
 from ledgerflow.sources.tables import InputTables
 
@@ -80,3 +80,26 @@ def guest_play_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row of the guest-fee run: invoices, items, invoiced and
     open amount, rejected payers and rows, first and last number."""
     return _run(spark, tables_dir).summary
+
+
+def repeated_court_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Court export rows occurring more than once, with their copies in the
+    court ledger: equal bookings that content matching bills or cancels
+    together."""
+    r = _run(spark, tables_dir)
+    return reconcile.repeated_rows(
+        r.bookings_raw.select(*schemas.COURT_COLUMNS),
+        r.ledger_raw.select(*schemas.COURT_COLUMNS),
+        schemas.COURT_COLUMNS,
+    )
+
+
+def court_ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct court ledger rows equal to no court export row, with their
+    copies: bookings changed or removed after they were billed."""
+    r = _run(spark, tables_dir)
+    return reconcile.orphan_rows(
+        r.ledger_raw.select(*schemas.COURT_COLUMNS),
+        r.bookings_raw.select(*schemas.COURT_COLUMNS),
+        schemas.COURT_COLUMNS,
+    )
