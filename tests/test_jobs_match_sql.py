@@ -32,14 +32,34 @@ def test_reject_reasons_match_sql(spark, small_dir, con):
     assert_same(df, con, STATEMENTS["billing_reject_reasons"])
 
 
-def test_odd_tables(spark, con):
+def test_guest_reject_reasons_match_sql(spark, small_dir, con):
+    df = court.guest_play_rejects(spark, small_dir).drop("detail")
+    assert_same(df, con, STATEMENTS["guest_play_reject_reasons"])
+
+
+def odd_dir():
     import os
 
     from conftest import data_root
 
-    odd = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-    if not os.path.isdir(odd):
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con():
+    import os
+
+    if not os.path.isdir(odd_dir()):
         pytest.skip("no odd table set beside the scale factors")
-    c = duck(odd)
-    for name in ("unbilled_bookings", "bill_drink_purchases", "court_payers", "ingest_court_bookings"):
-        assert_same(job(name)(spark, odd), c, STATEMENTS[name])
+    return duck(odd_dir())
+
+
+@pytest.mark.parametrize("name", sorted(n for n in STATEMENTS if job(n)))
+def test_odd_tables(spark, odd_con, name):
+    # Nulls, repeated rows and repeated keys.
+    assert_same(job(name)(spark, odd_dir()), odd_con, STATEMENTS[name])
+
+
+def test_odd_reject_reasons(spark, odd_con):
+    assert_same(drinks.billing_rejects(spark, odd_dir()).drop("detail"), odd_con, STATEMENTS["billing_reject_reasons"])
+    assert_same(court.guest_play_rejects(spark, odd_dir()).drop("detail"), odd_con, STATEMENTS["guest_play_reject_reasons"])
