@@ -122,3 +122,26 @@ def test_match_counts_equal_the_row_pairs_without_forming_them(spark, tmp_root):
     }
     amb = [(a["match_rows"], a["roster_rows"], a["contact_ids"]) for a in r.match.ambiguous.collect()]
     assert amb == [(7, 4, [1, 2, 3])]
+
+
+def test_near_miss_contacts_fold_case_blanks_and_composition(spark, tmp_root):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.operators import matching
+
+    decomposed = "Mu\u0308ller"   # u followed by a combining diaeresis
+    drinks = [(f, l, "01.12.2024 10:00", "W", "1", "1,00", U, None)
+              for f, l in [("anna", "Berg"), (" Ben", "Kurz "), ("Cem", decomposed), ("Dora", "Exakt"), ("Eva", "Fremd")]]
+    roster = [roster_row("anna", "Berg"), roster_row(" Ben", "Kurz "), roster_row("Cem", decomposed),
+              roster_row("Dora", "Exakt", postcode="99999"), roster_row("Eva", "Fremd")]
+    contacts = [contact_row(1, "Anna", "Berg"), contact_row(2, "Ben", "Kurz"), contact_row(3, "Cem", "M\u00fcller"),
+                contact_row(4, "Dora", "Exakt"), contact_row(5, "Eva", "Fremdling"),
+                contact_row(6, "ANNA", "BERG", groups=(COMPANY,))]
+    r = run_of(spark, tmp_root, drinks=drinks, roster=roster, contacts=contacts)
+    no_contact = r.match.outcomes.where(F.col("outcome") == "no_contact")
+    got = sorted((x["first_name"], x["last_name"], x["contact_id"])
+                 for x in matching.near_miss_contacts(no_contact, r.match.person_contacts).collect())
+    # Dora Exakt has the exact names under another postcode: a postcode
+    # mismatch, not a near miss.  Eva Fremd differs in more than folding.
+    # The company contact is no person contact.
+    assert got == [(" Ben", "Kurz ", 2), ("Cem", decomposed, 3), ("anna", "Berg", 1)]
