@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, language, mixing, secrets, token_files
+from ledgerflow.llm import bit_sliced, bpe, chat, language, mixing, nearest, repeats, secrets, token_files
 from ledgerflow.llm.tables import read_table
 from ledgerflow.session import scratch_path
 
@@ -73,3 +73,24 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector, by inner product."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact ten best matches of every hundredth vector over quantised components."""
+    return bit_sliced.top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10, 1024)
+
+
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Format all conversations and describe what can be read back."""
+    return chat.formatted_digests(read_table(spark, folder, "conversations"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur twice."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"), 35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
