@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bit_sliced, bpe, chat, language, mixing, nearest, repeats, secrets, token_files
+from ledgerflow.llm import bit_sliced, bpe, chat, language, mixing, near_duplicates, nearest, repeats, secrets, token_files
 from ledgerflow.llm.tables import read_table
 from ledgerflow.session import scratch_path
 
@@ -94,3 +94,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words or more that occur twice."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"), 35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, over pairs of words; the
+    document that names its group is the one to keep."""
+    groups = near_duplicates.near_duplicates(read_table(spark, folder, "documents"), 2, 80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
