@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bit_sliced, bpe, chat, language, mixing, near_duplicates, nearest, repeats, secrets, token_files
+from ledgerflow.llm import bit_sliced, bpe, language, mixing, near_duplicates, nearest, repeats, secrets, token_files
 from ledgerflow.llm.tables import read_table
 from ledgerflow.session import scratch_path
 
@@ -85,11 +85,6 @@ def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
     return bit_sliced.top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10, 1024)
 
 
-def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Format all conversations and describe what can be read back."""
-    return chat.formatted_digests(read_table(spark, folder, "conversations"))
-
-
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words or more that occur twice."""
     kept = repeats.remove_repeats(read_table(spark, folder, "documents"), 35)
