@@ -31,7 +31,7 @@ def token_table_index(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = scratch_path(spark, "token-table")
     documents = read_table(spark, folder, "documents")
-    token_files.write_tokens(token_files.tokenise(documents, tokenizer, end_id=2), path)
+    token_files.write_tokens(documents, path, tokenizer, end_id=2)
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

@@ -18,5 +18,5 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     executor, and Spark knows their size when it plans joins.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,8 @@ that Spark can write to will do.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import rans
+from ledgerflow.llm.bpe import byte_symbols
 from ledgerflow.llm.columns import text_slices
 from ledgerflow.llm.tables import materialise
 
@@ -29,74 +31,117 @@ _BLOCKS = (
     "part int, offset long, doc_ids array<long>, counts array<int>, n int, lanes int, states binary,"
     " positions array<int>, stream binary, checksum long"
 )
-_KNOWN: dict[int, dict[str, bytes]] = {}
+_SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
+_SIMPLE = "\u0130"  # letters below have no special rules for case or composition
+_KNOWN: dict[int, _Words] = {}
 
 
-def _learn(words: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> None:
-    """Encode many words in one call and keep the ids of each."""
-    ends = np.cumsum([len(w) + 1 for w in words])
-    coded = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    ids = np.array(coded.ids, np.uint32)
-    first = np.fromiter((o[0] for o in coded.offsets), np.int64, len(ids))
-    cuts = (4 * np.searchsorted(first, ends)).tolist()
-    ids = ids.tobytes()
-    known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
+class _Words:
+    """Ids of single words, encoded once and remembered."""
 
-
-def tokenise(documents: DataFrame, tokenizer_path: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids): the ids of each whole text and ``end_id``, as little-endian
-    uint32.  A null text has the end id only.
-
-    For vocabularies that drop white space, where the words of a text do not
-    influence each other: each task encodes a word once and remembers it.
+    def __init__(self, spec: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.type = id_type(self.tokenizer)
+        self.known = {"": b""}
+
+    def _plain(self, word: str) -> bytes:
+        """Lower-case letters or one mark: the model takes their bytes as they are."""
+        if word not in self.known:
+            symbols = word if word.isascii() else "".join(map(_SYMBOLS.__getitem__, word.encode()))
+            self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.type).tobytes()
+        return self.known[word]
+
+    def learn(self, words: set[str]) -> None:
+        if len(self.known) > REMEMBERED:  # what came first is frequent, the rest mostly occurs once
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        others = []
+        for word in words:
+            if word in self.known:
+                continue
+            stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
+            if stem.isalpha() and max(stem) < _SIMPLE:
+                ids = self._plain(stem.lower())
+                self.known[word] = ids + self._plain(mark) if mark else ids
+            else:
+                others.append(word)
+        for at in range(0, len(others), 2000):
+            self._encode(others[at : at + 2000])
+
+    def _encode(self, words: list[str]) -> None:
+        """Encode many words in one call and keep the ids of each."""
+        ends = np.cumsum([len(w) + 1 for w in words])
+        coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        first = np.fromiter((o[0] for o in coded.offsets), np.int64, len(coded.ids))
+        ids, cuts = np.array(coded.ids, self.type), (self.type.itemsize * np.searchsorted(first, ends)).tolist()
+        ids = ids.tobytes()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
+
+
+def id_type(tokenizer: Tokenizer) -> np.dtype:
+    """Two bytes are enough for the ids of most vocabularies."""
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
+def _tokenise(documents: DataFrame, spec: str, end_id: int) -> DataFrame:
+    """(doc_id, ids) of (doc_id, text): each text's ids and ``end_id`` as bytes.
+
+    The words of a text do not influence each other here, because the vocabulary
+    drops white space.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        spec = documents.sparkSession.sparkContext.broadcast(file.read())
-    end = np.uint32(end_id).tobytes()
+    shared = documents.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(spec.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known = _KNOWN.setdefault(hash(spec.value), {"": b""})
+        key = hash(shared.value)
+        words = _KNOWN.get(key) or _KNOWN.setdefault(key, _Words(shared.value))
+        end = np.array(end_id, words.type).tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
-                seen = set().union(*rows)
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    known[""] = b""
-                new = [w for w in seen if w not in known]
-                for at in range(0, len(new), 2000):
-                    _learn(new[at : at + 2000], tokenizer, known)
-                ids = [b"".join(map(known.__getitem__, row)) + end for row in rows]
+                words.learn(set().union(*rows))
+                ids = [b"".join(map(words.known.__getitem__, row)) + end for row in rows]
                 yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
 
+    return documents.mapInArrow(run, "doc_id long, ids binary")
+
+
+def _counter(kind: np.dtype) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts how often each id occurs in the rows of one task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "ids"):
+                found = np.bincount(np.frombuffer(b"".join(part["ids"].to_pylist()), kind), minlength=len(counts))
+                found[: len(counts)] += counts
+                counts = found
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"id": used.astype(np.int64), "n": counts[used].astype(np.int64)})
+
+    return count
+
+
+def write_tokens(
+    documents: DataFrame, path: str, tokenizer_path: str, end_id: int, partitions: int | None = None,
+    doc_id: str = "doc_id", text: str = "text",
+) -> None:
+    """Encode each whole text, add ``end_id`` and write all as a token table, in
+    ascending order of doc_id (null first, equal ids by content).
+
+    A null text has the end id only.  The tokenizer's vocabulary must be one that
+    drops white space; its file is read by the driver alone.
+    """
+    spark = documents.sparkSession
+    with open(tokenizer_path, encoding="utf-8") as file:
+        spec = file.read()
+    kind = id_type(Tokenizer.from_str(spec))
     columns = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInArrow(run, "doc_id long, ids binary")
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in the rows of one task."""
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for part in text_slices(batch, "ids"):
-            found = np.bincount(np.frombuffer(b"".join(part["ids"].to_pylist()), np.uint32), minlength=len(counts))
-            found[: len(counts)] += counts
-            counts = found
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"id": used.astype(np.int64), "n": counts[used].astype(np.int64)})
-
-
-def write_tokens(tokens: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the (doc_id, ids) rows of :func:`tokenise` as a token table, in
-    ascending order of doc_id (null first, equal ids by content)."""
-    spark = tokens.sparkSession
-    tokens = materialise(tokens, "token-ids")
+    tokens = materialise(_tokenise(columns, spec, end_id), "token-ids")
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # At most one row per id of the vocabulary, however large the corpus.
-    counted = tokens.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = tokens.select("ids").mapInArrow(_counter(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
     counts[counted["id"].to_numpy(np.int64)] = counted["n"]
     counts[0] += not counts.any()
@@ -112,15 +157,15 @@ def write_tokens(tokens: DataFrame, path: str, partitions: int | None = None) ->
         size = 0
 
         def block() -> pa.RecordBatch:
-            b = rans.encode(np.frombuffer(b"".join(rows), np.uint32), shared.value)
-            row = (part, offset, docs, [len(r) // 4 for r in rows], b.count, b.lanes, b.states, b.positions, b.stream, b.checksum)
+            b = rans.encode(np.frombuffer(b"".join(rows), kind), shared.value)
+            row = (part, offset, docs, [len(r) // kind.itemsize for r in rows], b.count, b.lanes, b.states, b.positions, b.stream, b.checksum)
             return pa.record_batch([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist(), strict=True):
-                if rows and size + len(ids) > 4 * BLOCK_IDS:
+                if rows and size + len(ids) > kind.itemsize * BLOCK_IDS:
                     yield block()
-                    offset += size // 4
+                    offset += size // kind.itemsize
                     docs, rows, size = [], [], 0
                 docs.append(doc)
                 rows.append(ids)
