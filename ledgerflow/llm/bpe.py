@@ -15,7 +15,7 @@ import json
 import os
 import re
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -47,15 +47,13 @@ _ALL = regex.compile(
     regex.V1,
 )
 _STRETCHES = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-
-
 def pieces_of(text: str) -> list[str]:
     """The pieces of a text; they join up to it."""
     return (_OLDER if not text or max(text) < "\u0558" else _ALL).findall(text)
 
 
 REMEMBERED = 1_000_000  # stretches a task keeps
-_NONE = np.iinfo(np.int64).max
+_NONE = np.iinfo(np.int32).max
 _CELLS = 1 << 15  # leaves of one block of trees, so that it stays in the CPU's cache
 _WIDEST = 256  # longer words are merged one by one
 
@@ -127,7 +125,7 @@ def _merge_block(words: list[bytes], width: int, vocabulary: Vocabulary) -> tupl
     after = np.tile(np.arange(1, width + 1), (count, 1))
     before = np.tile(np.arange(-1, width - 1), (count, 1))
 
-    tree = np.full((count, 2 * width), _NONE, np.int64)
+    tree = np.full((count, 2 * width), _NONE, np.int32)
     row, at = np.nonzero(inside[:, 1:])
     ranks = vocabulary.rank(ids[row, at], ids[row, at + 1])
     tree[row, width + at] = np.where(ranks < 0, _NONE, ranks * width + at)
@@ -169,23 +167,24 @@ def _merge_long(word: bytes, vocabulary: Vocabulary) -> np.ndarray:
     ids = vocabulary.first[np.frombuffer(word, np.uint8)]
     size, width = len(ids), 1 << (len(ids) - 1).bit_length()
     ranks = vocabulary.rank(ids[:-1], ids[1:])
-    leaves = np.full(width, _NONE, np.int64)
-    leaves[: size - 1] = np.where(ranks < 0, _NONE, ranks * width + np.arange(size - 1))
+    none = np.iinfo(np.int64).max
+    leaves = np.full(width, none, np.int64)
+    leaves[: size - 1] = np.where(ranks < 0, none, ranks * width + np.arange(size - 1))
     levels = [leaves]
     while len(levels[-1]) > 1:
         levels.append(np.minimum(levels[-1][::2], levels[-1][1::2]))
-    tree = [_NONE, *chain.from_iterable(level.tolist() for level in reversed(levels))]
+    tree = [none, *chain.from_iterable(level.tolist() for level in reversed(levels))]
     ids, after, before = ids.tolist(), list(range(1, size + 1)), list(range(-1, size - 1))
     lookup, merged = vocabulary.lookup(), vocabulary.merged.tolist()
 
     def put(at: int, rank: int | None) -> None:
         node = width + at
-        tree[node] = _NONE if rank is None else rank * width + at
+        tree[node] = none if rank is None else rank * width + at
         while node > 1:
             node >>= 1
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
 
-    while tree[1] != _NONE:
+    while tree[1] != none:
         rank, at = divmod(tree[1], width)
         gone, left = after[at], before[at]
         right = after[gone]
@@ -234,18 +233,18 @@ class Encoder:
 
     def _learn(self, stretches: set[str]) -> None:
         """Merge all pieces of the stretches together and keep their ids."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED:  # what came first is frequent, the rest mostly occurs once
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         new = [s for s in stretches if s not in self.known]
         blank = {s for s in new if s.isspace()}  # each is one piece
         new = [s for s in new if s not in blank]
         # One search over all stretches: a line feed between them is a piece of its own.
         pieces = pieces_of("\n".join(new))
-        distinct = [*{*pieces, *blank}]
-        ids = dict(zip(distinct, merge_words([p.encode() for p in distinct], self.vocabulary), strict=True))
-        self.known.update((s, ids[s]) for s in blank)
-        ids["\n"] = None
-        found, at = [*(ids[p] for p in pieces), None], 0
+        distinct = [p for p in {*pieces, *blank} if p not in self.known]
+        self.known.update(zip(distinct, merge_words([p.encode() for p in distinct], self.vocabulary), strict=True))
+        ids = self.known
+        found, at = [None if p == "\n" else ids[p] for p in pieces], 0
+        found.append(None)
         for stretch in new:
             end = found.index(None, at)
             self.known[stretch] = found[at] if end == at + 1 else b"".join(found[at:end])
