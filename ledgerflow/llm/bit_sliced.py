@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import vectors
 
-BLOCK_ROWS = 1 << 16  # vectors of one index block
+BLOCK_ROWS = 1 << 14  # vectors of one index block
 BLOCK_QUERIES = 1 << 12  # queries that one task runs against a block
 _FOUND = "query_id long, vec_id long, score long"
 
