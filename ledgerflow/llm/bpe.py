@@ -225,16 +225,16 @@ def merge_words(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
 class Encoder:
     """Encodes texts, remembering the stretches it has met."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED):
+        self.vocabulary, self.remembered = vocabulary, remembered
         self.known: dict[str, bytes] = {}
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
     def _learn(self, stretches: set[str]) -> None:
         """Merge all pieces of the stretches together and keep their ids."""
-        if len(self.known) > REMEMBERED:  # what came first is frequent, the rest mostly occurs once
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        if len(self.known) > self.remembered:  # what came first is frequent, the rest mostly occurs once
+            self.known = dict(islice(self.known.items(), self.remembered // 2))
         new = [s for s in stretches if s not in self.known]
         blank = {s for s in new if s.isspace()}  # each is one piece
         new = [s for s in new if s not in blank]
@@ -258,7 +258,7 @@ class Encoder:
             found = [_STRETCHES.findall(part) for part in parts[::2]]
             split.append((found, parts[1::2]))
             seen.update(*found)
-        if len(self.known) > REMEMBERED or not seen <= self.known.keys():
+        if len(self.known) > self.remembered or not seen <= self.known.keys():
             self._learn(seen)
         known, rows = self.known, []
         for found, specials in split:
@@ -284,15 +284,17 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(Vocabulary.from_json(file.read()))
 
 
-def encode(text: Column | str, vocabulary: Broadcast) -> Column:
+def encode(text: Column | str, vocabulary: Broadcast, remembered: int = REMEMBERED) -> Column:
     """Token ids (array of int) of each whole text; null and empty texts have none.
 
-    A special token's string in a text becomes that token.
+    A special token's string in a text becomes that token.  Each Python worker
+    remembers about ``remembered`` stretches of text, some 200 bytes each; fewer
+    leave more memory to others and cost time.
     """
 
     def run(texts: pa.Array) -> pa.Array:
         digest = vocabulary.value.digest
-        encoder = _ENCODERS.get(digest) or _ENCODERS.setdefault(digest, Encoder(vocabulary.value))
+        encoder = _ENCODERS.get(digest) or _ENCODERS.setdefault(digest, Encoder(vocabulary.value, remembered))
         slices = text_slices(pa.record_batch({"text": texts}), "text")
         parts = [encoder.encode([t or "" for t in part["text"].to_pylist()]) for part in slices]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
