@@ -6,7 +6,8 @@
     python -m ledgerflow.cli export-ledger --tables IN --out FILE_SET
 
 ``--tables`` is a folder with one file per table (``drink_bookings.parquet``
-and so on; ``--ext .csv`` for the booking system's CSV files).  ``--runs`` is
+and so on; ``--ext .csv`` for the booking system's CSV files, ``--snapshot-ext
+.json`` for JSON lines from the accounting service).  ``--runs`` is
 the folder of committed runs.
 """
 
@@ -30,6 +31,7 @@ def main(argv=None) -> None:
     p.add_argument("command", choices=["drinks", "guest-play", "onboard", "export-ledger"])
     p.add_argument("--tables", required=True)
     p.add_argument("--ext", default=".parquet")
+    p.add_argument("--snapshot-ext", default=".parquet")
     p.add_argument("--runs")
     p.add_argument("--out")
     p.add_argument("--run-date", type=_date, default=dt.date.today())
@@ -37,9 +39,11 @@ def main(argv=None) -> None:
     p.add_argument("--dry-run", action="store_true")
     p.add_argument("--first-run", action="store_true")
     a = p.parse_args(argv)
+    if not a.runs and (a.command in ("drinks", "guest-play") or a.command == "onboard" and not a.dry_run):
+        p.error(f"{a.command} needs --runs, the folder of committed runs")
 
     spark = build_session("ledgerflow-" + a.command)
-    tables = InputTables.in_folder(a.tables, a.ext)
+    tables = InputTables.in_folder(a.tables, a.ext, a.snapshot_ext)
     cfg = BillingConfig().with_dates(a.run_date, a.completion_date)
     if a.command == "drinks":
         from ledgerflow.plans.drinks import run_drinks_billing

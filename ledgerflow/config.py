@@ -88,7 +88,7 @@ class BillingConfig:
 
     ``run_date`` fixes the invoice year and date; ``completion_date`` is the day
     the drinks list was closed (its items get the settlement note).  The
-    account ids and URL prefixes are those of the club's accounting service.
+    account ids and URL prefixes are examples; a club sets its own.
     """
 
     run_date: dt.date = DEFAULT_RUN_DATE
@@ -97,11 +97,10 @@ class BillingConfig:
     settlement_note: str = SETTLEMENT_NOTE
     price_note: str = PRICE_NOTE
     guest_note: str = GUEST_NOTE
-    drinks_account: str = "https://accounts.example.org/api/v2.0/billing-account/44134"
-    guest_account: str = "https://accounts.example.org/api/v2.0/billing-account/44093"
+    drinks_account: str = "https://accounts.example.org/api/v2.0/billing-account/1001"
+    guest_account: str = "https://accounts.example.org/api/v2.0/billing-account/1002"
     contact_url_prefix: str = "https://accounts.example.org/api/v2.0/contact-details/"
-    selection_account: int | None = 187408412
-    payer_keys: tuple[str, ...] = ("first_name", "last_name")
+    selection_account: int | None = 1003
     # Regular expression whose first group is the sequence of a number of the
     # run year; ``None`` means ``^<run year>-(\d+)``.
     sequence_pattern: str | None = None

@@ -15,5 +15,5 @@ SELECT first_name, last_name,
             THEN 'Abrechnung laut ausliegender Getränkeliste - Buchungstag als Abrechnungstag gesetzt'
             ELSE 'Preise siehe Preisliste' END AS description,
        CAST(0 AS DECIMAL(5,2)) AS tax_rate, ' ' AS tax_name,
-       'https://accounts.example.org/api/v2.0/billing-account/44134' AS billing_account
+       'https://accounts.example.org/api/v2.0/billing-account/1001' AS billing_account
 FROM days

@@ -6,5 +6,5 @@ SELECT first_name, last_name,
        1 AS quantity, CAST(amount AS DECIMAL(28,2)) AS unit_price,
        'Informationen zur Gästenutzung siehe Gästeordnung des Vereins' AS description,
        CAST(0 AS DECIMAL(5,2)) AS tax_rate, ' ' AS tax_name,
-       'https://accounts.example.org/api/v2.0/billing-account/44093' AS billing_account
+       'https://accounts.example.org/api/v2.0/billing-account/1002' AS billing_account
 FROM c_unbilled

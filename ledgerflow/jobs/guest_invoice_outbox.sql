@@ -7,7 +7,7 @@
          1 AS quantity, CAST(amount AS DECIMAL(28,2)) AS unit_price,
          'Informationen zur Gästenutzung siehe Gästeordnung des Vereins' AS description,
          CAST(0 AS DECIMAL(5,2)) AS tax_rate, ' ' AS tax_name,
-         'https://accounts.example.org/api/v2.0/billing-account/44093' AS billing_account
+         'https://accounts.example.org/api/v2.0/billing-account/1002' AS billing_account
   FROM c_unbilled
 ), o_nested AS (
   SELECT first_name, last_name,
@@ -21,7 +21,7 @@ SELECT i.inv_number, i.invoice_date, i.contact_id,
        coalesce(c.salutation, '') || ' ' || coalesce(c.first_name, '') || ' ' || coalesce(c.family_name, '')
          || chr(13) || chr(10) || coalesce(c.street, '') || chr(13) || chr(10)
          || coalesce(c.zip, '') || ' ' || coalesce(c.city, '') AS receiver,
-       i.payment_information, 'revenue' AS kind, CAST(187408412 AS BIGINT) AS selection_acc, i.total_price,
+       i.payment_information, 'revenue' AS kind, CAST(1003 AS BIGINT) AS selection_acc, i.total_price,
        coalesce(n.items, []) AS items
 FROM g_invoices i
 LEFT JOIN o_nested n USING (first_name, last_name)

@@ -6,8 +6,6 @@ shared checkpoint folder, and the returned DataFrame reads it back.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
@@ -28,12 +26,19 @@ def export_ledger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _export_stream(spark: SparkSession, t: InputTables) -> DataFrame:
-    folder, name = os.path.split(t.drink_bookings)
-    return intake.read_drink_stream(spark, folder, file_pattern=name, max_files_per_trigger=1)
+    """The whole export, be it a file or a folder of files, as a stream.
+
+    A stream's path must be a folder or a pattern; this pattern matches the
+    table's own name only.
+    """
+    return intake.read_drink_stream(spark, f"{t.drink_bookings[:-1]}[{t.drink_bookings[-1]}]")
 
 
-def _typed_ledger(spark: SparkSession, t: InputTables) -> DataFrame:
-    return ingest.type_drink_ledger(exports.read_drink_export(spark, t.billed_ledger))
+def _typed_ledger(spark: SparkSession, t: InputTables, path: str) -> DataFrame:
+    """The ledger, typed once and written to ``path`` for all batches to read."""
+    typed = ingest.type_drink_ledger(exports.read_drink_export(spark, t.billed_ledger))
+    typed.write.parquet(path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def stream_unbilled_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def stream_unbilled_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "intake")
     stream = _export_stream(spark, t)
     for q in intake.start_unbilled_intake(
-        stream, _typed_ledger(spark, t), f"{root}/unbilled", f"{root}/rejects", f"{root}/checkpoint"
+        stream, _typed_ledger(spark, t, f"{root}/ledger"), f"{root}/unbilled", f"{root}/rejects", f"{root}/checkpoint"
     ):
         q.awaitTermination()
     return spark.read.schema(schemas.DRINK_ROWS).parquet(f"{root}/unbilled")
@@ -53,6 +58,6 @@ def stream_open_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = InputTables.in_folder(tables_dir)
     root = scratch_path(spark, "balances")
     stream = _export_stream(spark, t)
-    q = intake.start_open_balances(stream, _typed_ledger(spark, t), f"{root}/balances", f"{root}/checkpoint")
+    q = intake.start_open_balances(stream, _typed_ledger(spark, t, f"{root}/ledger"), f"{root}/balances", f"{root}/checkpoint")
     q.awaitTermination()
     return intake.read_open_balances(spark, f"{root}/balances")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow import config, schemas
 from ledgerflow.functions import cleaning, parsing
-from ledgerflow.sources.exports import spread
 
 DRINK_TYPED = (
     "first_name", "last_name", "purchased_at", "purchase_date", "product",
@@ -43,7 +42,7 @@ def type_drink_rows(raw: DataFrame) -> DataFrame:
     ts = parsing.purchase_timestamp("purchased_at")
     amt = parsing.amount("amount")
     qty = parsing.quantity("quantity")
-    typed = spread(raw).select(
+    typed = raw.select(
         "first_name", "last_name",
         ts.alias("purchased_at_ts"),
         "product",
@@ -102,15 +101,17 @@ def raw_drink_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def _guard(parsed: Column, raw: str, unpaid: Column, what: str) -> Column:
-    """The parsed value, or a job failure for an unreadable value in an unpaid
-    row.  The check is part of the plan, so it runs wherever the column is
-    used and costs no extra pass over the data."""
-    msg = F.concat(
-        F.lit(f"unreadable {what} in an unpaid ledger row: "),
-        F.coalesce(F.col(raw), F.lit("")),
-    )
-    return F.when(unpaid & parsing.unparsed(raw, parsed), F.raise_error(msg)).otherwise(parsed)
+def _readable(raw: DataFrame, parsed: dict[str, Column], unpaid: Column) -> DataFrame:
+    """The ledger rows, failing the job on an unreadable value in an unpaid row.
+
+    A filter sees every row, whichever columns are used later and whatever else
+    in the row is null; paid rows are not parsed for it.
+    """
+    checked = F.lit(True)
+    for name, value in parsed.items():
+        message = F.concat(F.lit(f"unreadable {name} in an unpaid ledger row: "), F.coalesce(F.col(name), F.lit("")))
+        checked = F.when(unpaid & parsing.unparsed(name, value), F.raise_error(message).cast("boolean")).otherwise(checked)
+    return raw.where(checked)
 
 
 def type_drink_ledger(raw: DataFrame, unpaid_status: str = config.UNPAID_STATUS) -> DataFrame:
@@ -121,14 +122,15 @@ def type_drink_ledger(raw: DataFrame, unpaid_status: str = config.UNPAID_STATUS)
     booking twice.  The raw texts are kept as in :func:`type_drink_rows`.
     """
     unpaid = F.col("paid_status") == F.lit(unpaid_status)
-    ts = _guard(parsing.purchase_timestamp("purchased_at"), "purchased_at", unpaid, "purchased_at")
-    return spread(raw).select(
+    ts, quantity, amount = parsing.purchase_timestamp("purchased_at"), parsing.quantity("quantity"), parsing.amount("amount")
+    rows = _readable(raw, {"purchased_at": ts, "quantity": quantity, "amount": amount}, unpaid)
+    return rows.select(
         "first_name", "last_name",
         ts.alias("purchased_at"),
         F.to_date(ts).alias("purchase_date"),
         "product",
-        _guard(parsing.quantity("quantity"), "quantity", unpaid, "quantity").alias("quantity"),
-        _guard(parsing.amount("amount"), "amount", unpaid, "amount").alias("amount"),
+        quantity.alias("quantity"),
+        amount.alias("amount"),
         "paid_status", "note",
         F.col("purchased_at").alias("raw_purchased_at"),
         F.col("quantity").alias("raw_quantity"),
@@ -190,7 +192,7 @@ def _booked_at(df: DataFrame) -> DataFrame:
 def type_court_rows(raw: DataFrame) -> DataFrame:
     """Add typed columns, payer names and a quarantine ``reason`` to court
     export rows (first failing of bad_date, bad_time, bad_amount, bad_name)."""
-    typed = _booked_at(spread(raw).select(_court_typed_columns(
+    typed = _booked_at(raw.select(_court_typed_columns(
         parsing.play_date("play_date"),
         parsing.clock_time("start_time"),
         parsing.clock_time("end_time"),
@@ -233,9 +235,10 @@ def type_court_ledger(raw: DataFrame, unpaid_status: str = config.UNPAID_STATUS)
     """Type the court ledger like the export, dropping no row; fail on an
     unreadable date, time or amount in an unpaid row."""
     unpaid = F.col("paid_status") == F.lit(unpaid_status)
-    return _booked_at(spread(raw).select(_court_typed_columns(
-        _guard(parsing.play_date("play_date"), "play_date", unpaid, "play_date"),
-        _guard(parsing.clock_time("start_time"), "start_time", unpaid, "start_time"),
-        _guard(parsing.clock_time("end_time"), "end_time", unpaid, "end_time"),
-        _guard(parsing.amount("amount"), "amount", unpaid, "amount"),
-    )))
+    parsed = {
+        "play_date": parsing.play_date("play_date"),
+        "start_time": parsing.clock_time("start_time"),
+        "end_time": parsing.clock_time("end_time"),
+        "amount": parsing.amount("amount"),
+    }
+    return _booked_at(_readable(raw, parsed, unpaid).select(_court_typed_columns(*parsed.values())))

@@ -42,21 +42,19 @@ def group_ids(contact_groups: DataFrame) -> GroupIds:
     """
     rows = (
         contact_groups.where(F.col("role").isin(config.ROLE_MEMBER, config.ROLE_GUEST, config.ROLE_COMPANY))
-        .select("role", "group_id", "url")
-        .limit(100)
+        .groupBy("role")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("group_id").alias("group_id"), F.min("url").alias("url"))
         .collect()
     )
-    by_role: dict[str, list] = {}
-    for r in rows:
-        by_role.setdefault(r["role"], []).append(r)
+    by_role = {r["role"]: r for r in rows}
     for role in (config.ROLE_MEMBER, config.ROLE_GUEST, config.ROLE_COMPANY):
-        if len(by_role.get(role, [])) != 1:
+        if role not in by_role or by_role[role]["n"] != 1:
             raise ValueError(f"contact groups must hold exactly one group with role {role!r}")
     return GroupIds(
-        member=by_role[config.ROLE_MEMBER][0]["group_id"],
-        guest=by_role[config.ROLE_GUEST][0]["group_id"],
-        company=by_role[config.ROLE_COMPANY][0]["group_id"],
-        guest_url=by_role[config.ROLE_GUEST][0]["url"],
+        member=by_role[config.ROLE_MEMBER]["group_id"],
+        guest=by_role[config.ROLE_GUEST]["group_id"],
+        company=by_role[config.ROLE_COMPANY]["group_id"],
+        guest_url=by_role[config.ROLE_GUEST]["url"],
     )
 
 

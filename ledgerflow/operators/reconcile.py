@@ -35,30 +35,18 @@ def unpaid(df: DataFrame, status: str = config.UNPAID_STATUS) -> DataFrame:
     return df.where(F.col("paid_status") == F.lit(status))
 
 
-def _null_safe_condition(left: DataFrame, right: DataFrame, keys, never_null=()):
-    conds = []
-    for k in keys:
-        if k in never_null:
-            conds.append(left[k] == right[k])
-        else:
-            conds.append(left[k].eqNullSafe(right[k]))
-    return reduce(lambda a, b: a & b, conds)
-
-
-def exclude_billed(
-    bookings: DataFrame,
-    ledger: DataFrame,
-    keys=DRINK_MATCH_KEYS,
-    never_null=(),
-) -> DataFrame:
+def _null_safe_condition(left: DataFrame, right: DataFrame, keys):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def exclude_billed(bookings: DataFrame, ledger: DataFrame, keys=DRINK_MATCH_KEYS) -> DataFrame:
     """Bookings that equal no ledger row on ``keys``, null equal to null.
 
-    ``never_null`` names key columns that are known to be non-null on the
-    booking side (checked upstream); they compare with plain ``=``, which lets
-    Spark drop null ledger keys early and push the filter to the scan.
+    Keys never compare with plain ``=``: Spark would then drop ledger rows with a
+    null key before their other values are checked.
     """
     led = ledger.select(*keys)
-    return bookings.join(led, _null_safe_condition(bookings, led, keys, never_null), "left_anti")
+    return bookings.join(led, _null_safe_condition(bookings, led, keys), "left_anti")
 
 
 def unbilled_drinks(
@@ -75,7 +63,6 @@ def unbilled_drinks(
         unpaid(valid_bookings, status),
         unpaid(typed_ledger, status),
         DRINK_MATCH_KEYS,
-        never_null=("first_name", "last_name", "purchased_at", "quantity", "amount", "paid_status"),
     )
 
 
@@ -89,7 +76,6 @@ def unbilled_court(
         unpaid(valid_bookings, status),
         unpaid(typed_ledger, status),
         COURT_MATCH_KEYS,
-        never_null=("play_date", "start_time", "end_time", "players", "amount", "paid_status"),
     )
 
 
@@ -103,31 +89,27 @@ def append_rows(ledger: DataFrame, rows: DataFrame) -> DataFrame:
     return ledger.unionByName(rows, allowMissingColumns=True)
 
 
-def _row_counts(df: DataFrame, columns, name: str) -> DataFrame:
-    """Distinct rows over ``columns`` (null equal to null) with their count."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
+def _counted_together(bookings: DataFrame, ledger: DataFrame, columns) -> DataFrame:
+    """Different rows over ``columns`` (null equal to null) with how often each
+    side holds them: one grouping of both tables, no join."""
+    tagged = bookings.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_l")).unionByName(
+        ledger.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_l"))
+    )
+    return tagged.groupBy(*columns).agg(F.sum("_b").alias("booked"), F.sum("_l").alias("billed"))
 
 
 def repeated_rows(bookings: DataFrame, ledger: DataFrame, columns=schemas.DRINK_COLUMNS) -> DataFrame:
     """Rows occurring more than once in ``bookings``, with how often an equal
-    row occurs in ``ledger`` (0 if never).  Both sides are pre-aggregated
-    before they meet, so each distinct row is shuffled once per partition."""
-    reps = _row_counts(bookings, columns, "copies").where(F.col("copies") > 1)
-    led = _row_counts(ledger.select(*columns), columns, "ledger_copies")
-    joined = reps.join(led, _null_safe_condition(reps, led, columns), "left")
-    return joined.select(
-        *[reps[c] for c in columns],
-        reps["copies"],
-        F.coalesce(led["ledger_copies"], F.lit(0)).cast("bigint").alias("ledger_copies"),
-    )
+    row occurs in ``ledger`` (0 if never)."""
+    counted = _counted_together(bookings, ledger, columns).where(F.col("booked") > 1)
+    return counted.select(*columns, F.col("booked").alias("copies"), F.col("billed").alias("ledger_copies"))
 
 
 def orphan_rows(ledger: DataFrame, bookings: DataFrame, columns=schemas.DRINK_COLUMNS) -> DataFrame:
     """Distinct ledger rows (with their copies) equal to no booking row in all
     ``columns`` as text, null equal to null."""
-    led = _row_counts(ledger, columns, "copies")
-    exp = bookings.select(*columns).dropDuplicates()
-    return led.join(exp, _null_safe_condition(led, exp, columns), "left_anti")
+    counted = _counted_together(bookings, ledger, columns).where("booked = 0")
+    return counted.select(*columns, F.col("billed").alias("copies"))
 
 
 def late_rows(unbilled: DataFrame, typed_ledger: DataFrame, keys=schemas.PAYER) -> DataFrame:

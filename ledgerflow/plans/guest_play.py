@@ -118,7 +118,7 @@ class GuestPlayBilling:
     @cached_property
     def items(self) -> DataFrame:
         """Items of invoiced payers only."""
-        return self.all_items.join(self.numbered.select(*schemas.PAYER), list(schemas.PAYER), "left_semi")
+        return invoices.guest_items(reconcile.rows_of_payers(self.unbilled, self.numbered), self.cfg)
 
     @cached_property
     def outbox(self) -> DataFrame:

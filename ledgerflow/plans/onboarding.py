@@ -48,11 +48,13 @@ def onboard_guests(
 ) -> DataFrame:
     """New guest records; unless ``dry_run``, also written to the contact
     outbox of a new run and committed."""
+    if not dry_run and not runs_root:
+        raise ValueError("a folder of runs is needed to write new guest records")
     store = RunStore(spark, runs_root) if runs_root else None
     run = DrinksBilling.from_tables(spark, tables, cfg, store)
     committed = store.read("contact_outbox", schemas.CONTACT_OUTBOX, [RUN_KIND]) if store else None
     records = new_guest_records(run, committed)
-    if not dry_run and store is not None:
+    if not dry_run:
         cfg = cfg or BillingConfig()
         pending = store.begin(RUN_KIND, cfg.run_date)
         store.write(pending, "contact_outbox", records)

@@ -28,6 +28,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # Refuse a file whose header differs from the first one's instead of binding
+    # its columns by position.
+    "enforceSchema": "false",
 }
 
 
@@ -41,23 +44,6 @@ def _is_csv(path: str, fmt: str | None) -> bool:
     return path.lower().rstrip("/").endswith(".csv")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than that.
-
-    A small export is often one file with one row group, which Spark can only
-    read as one task, and the text parsing after the scan would then run on a
-    single core.  A large export already has many splits and is left as it is,
-    so no shuffle is added where parallelism exists.  Streams are left as they
-    are; each micro-batch is planned on its own.
-    """
-    if df.isStreaming:
-        return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def read_text_table(
     spark: SparkSession,
     path: str,

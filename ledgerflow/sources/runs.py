@@ -51,9 +51,12 @@ class RunStore:
             return (
                 self.spark.read.schema(COMMIT_SCHEMA)
                 .option("recursiveFileLookup", "true")
+                .option("mode", "FAILFAST")
                 .json(f"{self.root}/_commits")
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise  # only a missing folder means that no run was committed
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed_paths(self, table: str, kinds=None) -> list[str]:

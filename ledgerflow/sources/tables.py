@@ -25,10 +25,10 @@ class InputTables:
     fmt: str | None = None
 
     @classmethod
-    def in_folder(cls, folder: str, ext: str = ".parquet") -> "InputTables":
-        """All tables as ``<folder>/<table name><ext>``."""
-        names = [
-            "drink_bookings", "billed_ledger", "court_bookings", "court_ledger",
-            "roster", "contacts", "contact_groups", "issued_invoices",
-        ]
-        return cls(**{n: os.path.join(folder, n + ext) for n in names})
+    def in_folder(cls, folder: str, ext: str = ".parquet", snapshot_ext: str = ".parquet") -> "InputTables":
+        """All tables as ``<folder>/<table name><ext>``; the accounting service's
+        snapshots have an extension of their own."""
+        exports = ["drink_bookings", "billed_ledger", "court_bookings", "court_ledger", "roster"]
+        snapshots = ["contacts", "contact_groups", "issued_invoices"]
+        named = {n: n + ext for n in exports} | {n: n + snapshot_ext for n in snapshots}
+        return cls(**{n: os.path.join(folder, file) for n, file in named.items()})
