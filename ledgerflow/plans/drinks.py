@@ -268,5 +268,8 @@ def run_drinks_billing(
     store.write(pending, "outbox", run.outbox)
     store.write(pending, "ledger_delta", run.ledger_delta)
     store.write(pending, "rejects", run.rejects)
-    store.commit(pending, cfg.run_date, ["outbox", "ledger_delta", "rejects"])
+    # Every export row, paid ones included, is in one of these two.
+    store.write(pending, "bookings", ingest.valid_drink_rows(run.typed))
+    store.write(pending, "quarantine", ingest.drink_rejects(run.typed))
+    store.commit(pending, cfg.run_date, ["outbox", "ledger_delta", "rejects", "bookings", "quarantine"])
     return {"run_id": pending.run_id, "path": pending.path}
