@@ -310,10 +310,13 @@ def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
 
     def run(rows: pa.Array) -> pa.Array:
         strings = dict(enumerate(vocabulary.value.strings))
-        texts = []
-        for row in rows:
+
+        def text_of(row: pa.Scalar) -> str:
             found = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
-            texts.append(b"".join([strings.get(i, b"") for i in found]).decode("utf-8", "replace"))
-        return pa.array(texts, pa.string())
+            return b"".join([strings.get(i, b"") for i in found]).decode("utf-8", "replace")
+
+        # A few hundred rows at a time, so that few texts exist as Python strings.
+        parts = [pa.array(map(text_of, rows.slice(at, 256)), pa.string()) for at in range(0, len(rows), 256)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.arrow_udf(run, "string")(ids)

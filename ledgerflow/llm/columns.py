@@ -7,7 +7,7 @@ runs per word.  Hashes depend on the content only and agree between tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,12 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
+def in_slices(run: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """``run`` over a text column, a slice at a time, as one column."""
+    parts = [run(part["text"]) for part in text_slices(pa.record_batch({"text": texts}), "text")]
+    return pa.concat_arrays(parts) if parts else run(texts)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a text column and the offsets of its rows; null is empty."""
     texts = pc.fill_null(texts, "") if texts.null_count else texts

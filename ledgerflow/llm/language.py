@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import in_slices
+
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 # Different texts per language, at most, that profiles are learned from.
@@ -120,4 +122,7 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
         names, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return F.arrow_udf(predict, "lang string, score double")(text)
+    def run(texts: pa.Array) -> pa.Array:
+        return in_slices(predict, texts)
+
+    return F.arrow_udf(run, "lang string, score double")(text)

@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.columns import in_slices
+
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -171,6 +173,10 @@ def _spans(texts: pa.Array) -> pa.Array:
 
 
 def _redacted(texts: pa.Array) -> pa.Array:
+    return in_slices(_redacted_slice, texts)
+
+
+def _redacted_slice(texts: pa.Array) -> pa.Array:
     rows = [redacted(t.as_py()) if suspect else t.as_py() for t, suspect in zip(texts, _suspects(texts), strict=True)]
     return pa.array(rows, pa.string())
 
