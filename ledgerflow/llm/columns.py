@@ -34,6 +34,7 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on, so freed memory goes back
 
 
 def in_slices(run: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
@@ -61,7 +62,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def _powers(base: int, count: int) -> np.ndarray:
     """At least ``count`` powers of ``base`` modulo 2**64, kept between calls."""
     if base not in _POWERS or len(_POWERS[base]) < count:
-        powers = np.full(1 << max(16, count.bit_length()), base, np.uint64)
+        powers = np.full((count >> 16 << 16) + (1 << 16), base, np.uint64)
         powers[0] = 1
         _POWERS[base] = np.multiply.accumulate(powers)
     return _POWERS[base]
