@@ -19,6 +19,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -302,6 +303,23 @@ def encode(text: Column | str, vocabulary: Broadcast, remembered: int = REMEMBER
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def _texts_of(rows: pa.ListArray, strings: pa.BinaryArray) -> pa.Array:
+    """Join the strings of each row's ids; the last string is that of unknown ids."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(), dtype=np.int64)
+    ids = pc.fill_null(rows.flatten(), -1).to_numpy()
+    last = len(strings) - 1
+    joined = strings.take(pa.array(np.where((ids >= 0) & (ids < last), ids, last)))
+    if not len(joined):
+        return pa.array([""] * len(rows), pa.string())
+    # The joined strings lie one after another, so the texts are longer slices of the same bytes.
+    offsets = np.frombuffer(joined.buffers()[1], np.int32)[np.append(0, ends)]
+    texts = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), joined.buffers()[2]])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:  # broken UTF-8
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
     """The text of each id list, special tokens included; null gives empty text.
 
@@ -309,14 +327,9 @@ def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
     """
 
     def run(rows: pa.Array) -> pa.Array:
-        strings = dict(enumerate(vocabulary.value.strings))
-
-        def text_of(row: pa.Scalar) -> str:
-            found = row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
-            return b"".join([strings.get(i, b"") for i in found]).decode("utf-8", "replace")
-
-        # A few hundred rows at a time, so that few texts exist as Python strings.
-        parts = [pa.array(map(text_of, rows.slice(at, 256)), pa.string()) for at in range(0, len(rows), 256)]
+        strings = pa.array([*vocabulary.value.strings, b""], pa.binary())
+        # A few hundred rows at a time, which bounds the memory.
+        parts = [_texts_of(rows.slice(at, 256), strings) for at in range(0, len(rows), 256)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
