@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -85,6 +86,15 @@ def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((running[ends] - running[starts]) * _powers(_INVERSE, len(values))[starts] + (ends - starts).astype(np.uint64))
 
 
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values in order of appearance, where each appears first, and
+    for every element the place of its value."""
+    places, values = pd.factorize(hashes)
+    first = np.empty(len(values), np.int64)
+    first[places[::-1]] = np.arange(len(places))[::-1]
+    return values, first, places
+
+
 class Words:
     """The words of a text column: maximal runs of bytes that are no white space.
 

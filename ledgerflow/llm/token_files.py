@@ -10,6 +10,7 @@ that Spark can write to will do.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 
 from ledgerflow.llm import rans
 from ledgerflow.llm.bpe import byte_symbols
-from ledgerflow.llm.columns import text_slices
+from ledgerflow.llm.columns import Words, distinct, text_slices
 from ledgerflow.llm.tables import materialise
 
 BLOCK_IDS = 1 << 18  # ids of a block; a longer document makes a longer block
@@ -37,7 +38,7 @@ _KNOWN: dict[int, _Words] = {}
 
 
 class _Words:
-    """Ids of single words, encoded once and remembered."""
+    """Ids of single words, encoded once and remembered by the words' 64-bit hashes."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,39 +46,60 @@ class _Words:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = id_type(self.tokenizer)
-        self.known = {"": b""}
-
-    def _plain(self, word: str) -> bytes:
-        """Lower-case letters or one mark: the model takes their bytes as they are."""
-        if word not in self.known:
-            symbols = word if word.isascii() else "".join(map(_SYMBOLS.__getitem__, word.encode()))
-            self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.type).tobytes()
-        return self.known[word]
-
-    def learn(self, words: set[str]) -> None:
+        self.known: dict[int, bytes] = {}
+        self.plain: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text and ``end_id``, as bytes."""
+        words = Words(texts)
+        hashes, first, places = distinct(words.hashes())
+        ids = self._ids(hashes.tolist(), words, first)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.type.itemsize
+        counts = sizes[places]
+        ends = np.append(0, np.cumsum(counts))
+        begins = (np.cumsum(sizes) - sizes)[places]
+        found = np.frombuffer(b"".join(ids), self.type)[np.repeat(begins - ends[:-1], counts) + np.arange(ends[-1])]
+        stops = ends[words.first]
+        found = np.insert(found, stops[1:], end_id)
+        offsets = (self.type.itemsize * (stops + np.arange(len(stops)))).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
+
+    def _ids(self, hashes: list[int], words: Words, first: np.ndarray) -> list[bytes]:
+        """Ids of the words with these hashes, each of which stands at ``first``."""
         if len(self.known) > REMEMBERED:  # what came first is frequent, the rest mostly occurs once
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+            self.plain = dict(islice(self.plain.items(), REMEMBERED // 2))
+        new = [i for i, key in enumerate(hashes) if key not in self.known]
+        data, at = words.data.tobytes(), first[new]
         others = []
-        for word in words:
-            if word in self.known:
-                continue
+        for i, start, end in zip(new, words.starts[at].tolist(), words.ends[at].tolist(), strict=True):
+            word = data[start:end].decode()
             stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
-            if stem.isalpha() and max(stem) < _SIMPLE:
+            if stem.isalpha() and (stem.isascii() or max(stem) < _SIMPLE):
                 ids = self._plain(stem.lower())
-                self.known[word] = ids + self._plain(mark) if mark else ids
+                self.known[hashes[i]] = ids + self._plain(mark) if mark else ids
             else:
-                others.append(word)
-        for at in range(0, len(others), 2000):
-            self._encode(others[at : at + 2000])
+                others.append((hashes[i], word))
+        for start in range(0, len(others), 2000):
+            self._encode(others[start : start + 2000])
+        return [self.known[key] for key in hashes]
+
+    def _plain(self, word: str) -> bytes:
+        """Lower-case letters or one mark: the model takes their bytes as they are."""
+        ids = self.plain.get(word)
+        if ids is None:
+            symbols = word if word.isascii() else "".join(map(_SYMBOLS.__getitem__, word.encode()))
+            ids = self.plain[word] = array(self.type.char, [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
+        return ids
 
-    def _encode(self, words: list[str]) -> None:
+    def _encode(self, words: list[tuple[int, str]]) -> None:
         """Encode many words in one call and keep the ids of each."""
-        ends = np.cumsum([len(w) + 1 for w in words])
-        coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for _, w in words])
+        coded = self.tokenizer.encode(" ".join(w for _, w in words), add_special_tokens=False)
         first = np.fromiter((o[0] for o in coded.offsets), np.int64, len(coded.ids))
         ids, cuts = np.array(coded.ids, self.type), (self.type.itemsize * np.searchsorted(first, ends)).tolist()
         ids = ids.tobytes()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, [0, *cuts], cuts, strict=False))
+        self.known.update((key, ids[a:b]) for (key, _), a, b in zip(words, [0, *cuts], cuts, strict=False))
 
 
 def id_type(tokenizer: Tokenizer) -> np.dtype:
@@ -96,13 +118,9 @@ def _tokenise(documents: DataFrame, spec: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shared.value)
         words = _KNOWN.get(key) or _KNOWN.setdefault(key, _Words(shared.value))
-        end = np.array(end_id, words.type).tobytes()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = [(t or "").replace("\n", " ").split(" ") for t in part["text"].to_pylist()]
-                words.learn(set().union(*rows))
-                ids = [b"".join(map(words.known.__getitem__, row)) + end for row in rows]
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": pa.array(ids, pa.binary())})
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": words.encode(part["text"], end_id)})
 
     return documents.mapInArrow(run, "doc_id long, ids binary")
 
