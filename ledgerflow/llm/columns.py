@@ -35,7 +35,8 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # workers live on, so freed memory goes back
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # Arrow's memory and numpy's
+        pool.release_unused()  # workers live on, so freed memory goes back
 
 
 def in_slices(run: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
