@@ -1,11 +1,12 @@
 """Group near-duplicate documents: SuperMinHash, banding, verification, union.
 
-A document is its set of word pairs.  Its SuperMinHash signature has a register
-per hash; each pair visits the registers in a random order of its own and leaves
-rising values, so that the visits can stop once no register can fall any more,
-and the registers vary less than those of independent hashes.  Documents that
-agree in a whole band of registers are candidates.  Candidates that hang together
-are compared on their full sets, and the links found give the groups.
+A document is its set of shingles, runs of a few words.  Its SuperMinHash
+signature has a register per hash; each shingle visits the registers in a random
+order of its own and leaves rising values, so that the visits can stop once no
+register can fall any more, and the registers vary less than those of
+independent hashes.  Documents that agree in a whole band of registers are
+candidates.  Candidates that hang together are compared on their full sets, and
+the links found give the groups.
 
 Documents with equal sets are one node from the start.  Within a group of
 candidates each comparison is of one document with all that are not yet tied to
@@ -26,7 +27,7 @@ from ledgerflow.llm.components import components
 from ledgerflow.llm.tables import materialise
 
 SIMILARITY = 80  # percent of the union that two sets must share
-SHINGLE = 2  # words
+SHINGLE = 5  # words
 # Two sets that share 80 % of their union agree in no band once in 350,000 times.
 BANDS, BAND_SIZE = 42, 6
 PART_DOCUMENTS = 4000  # candidates compared in one task
