@@ -27,9 +27,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     smallest id, and one of equal rows.  Documents without an id stay."""
     groups = near_duplicates.near_duplicates(docs)
     spare = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept")).where("not kept")
-    kept = docs.join(spare, "doc_id", "left_anti")
+    kept = docs.where("doc_id is not null").join(spare, "doc_id", "left_anti")
     again = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.lit(0)))
-    return kept.withColumn("_again", again).where("_again = 1 or doc_id is null").select(*docs.columns)
+    once = kept.withColumn("_again", again).where("_again = 1").select(*docs.columns)
+    return once.unionByName(docs.where("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
