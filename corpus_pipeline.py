@@ -47,8 +47,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     vocabulary = bpe.load_vocabulary(spark)
-    coded = docs.select("doc_id", "source", "lang", "text", bpe.encode("text", vocabulary, remembered=100_000).alias("ids"))
-    intact = bpe.decode("ids", vocabulary) == F.coalesce("text", F.lit(""))
+    coded = bpe.round_trip(docs.select("doc_id", "source", "lang", "text"), vocabulary, remembered=100_000)
+    intact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
 
 

@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, islice
 
@@ -22,8 +23,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ledgerflow.llm.columns import text_slices
 
@@ -57,6 +59,7 @@ REMEMBERED = 1_000_000  # stretches a task keeps
 _NONE = np.iinfo(np.int32).max
 _CELLS = 1 << 15  # leaves of one block of trees, so that it stays in the CPU's cache
 _WIDEST = 256  # longer words are merged one by one
+_SLICE = 1 << 20  # bytes of text encoded at a time
 
 
 def byte_symbols() -> dict[str, int]:
@@ -274,6 +277,11 @@ class Encoder:
 _ENCODERS: dict[str, Encoder] = {}
 
 
+def _encoder(vocabulary: Vocabulary, remembered: int) -> Encoder:
+    """The worker's encoder for a vocabulary, which outlives a task."""
+    return _ENCODERS.get(vocabulary.digest) or _ENCODERS.setdefault(vocabulary.digest, Encoder(vocabulary, remembered))
+
+
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file (a few MB, whatever the corpus) to the executors.
 
@@ -294,9 +302,8 @@ def encode(text: Column | str, vocabulary: Broadcast, remembered: int = REMEMBER
     """
 
     def run(texts: pa.Array) -> pa.Array:
-        digest = vocabulary.value.digest
-        encoder = _ENCODERS.get(digest) or _ENCODERS.setdefault(digest, Encoder(vocabulary.value, remembered))
-        slices = text_slices(pa.record_batch({"text": texts}), "text")
+        encoder = _encoder(vocabulary.value, remembered)
+        slices = text_slices(pa.record_batch({"text": texts}), "text", _SLICE)
         parts = [encoder.encode([t or "" for t in part["text"].to_pylist()]) for part in slices]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
@@ -320,6 +327,12 @@ def _texts_of(rows: pa.ListArray, strings: pa.BinaryArray) -> pa.Array:
         return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
 
 
+def _decoded(rows: pa.ListArray, strings: pa.BinaryArray) -> pa.Array:
+    """The text of each id list, a few hundred rows at a time, which bounds the memory."""
+    parts = [_texts_of(rows.slice(at, 256), strings) for at in range(0, len(rows), 256)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
     """The text of each id list, special tokens included; null gives empty text.
 
@@ -327,9 +340,26 @@ def decode(ids: Column | str, vocabulary: Broadcast) -> Column:
     """
 
     def run(rows: pa.Array) -> pa.Array:
-        strings = pa.array([*vocabulary.value.strings, b""], pa.binary())
-        # A few hundred rows at a time, which bounds the memory.
-        parts = [_texts_of(rows.slice(at, 256), strings) for at in range(0, len(rows), 256)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        return _decoded(rows, pa.array([*vocabulary.value.strings, b""], pa.binary()))
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def round_trip(documents: DataFrame, vocabulary: Broadcast, text: str = "text", remembered: int = REMEMBERED) -> DataFrame:
+    """``documents`` with the token ids of each whole text (``ids``) and the text
+    that these decode to (``decoded``); see :func:`encode` and :func:`decode`.
+
+    Rows come back in small batches, so a task's memory does not depend on how
+    many rows Spark hands it at once.  ``documents`` has no columns of these names.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary.value, remembered)
+        strings = pa.array([*vocabulary.value.strings, b""], pa.binary())
+        for batch in batches:
+            for part in text_slices(batch, text, _SLICE):
+                ids = encoder.encode([t or "" for t in part[text].to_pylist()])
+                yield pa.record_batch([*part.columns, ids, _decoded(ids, strings)], [*part.schema.names, "ids", "decoded"])
+
+    schema = StructType([*documents.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return documents.mapInArrow(run, schema)

@@ -67,11 +67,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again:
     number of ids and digests of the ids and of the decoded text."""
     vocabulary = bpe.load_vocabulary(spark)
-    coded = read_table(spark, folder, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    coded = bpe.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
