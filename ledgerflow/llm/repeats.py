@@ -2,12 +2,10 @@
 
 A passage repeats if a window of words starts at two places.  In a suffix tree
 over all documents those windows are the inner nodes at that depth or deeper.
-The tree is built in parts.  A suffix is described by its path from the root in
-two steps, the hash of its first :data:`STEM` words and the hash of the whole
-window, in one 64-bit key; sorted keys are the leaves of the tree in order, and a
-node is a run of keys with the same beginning.  The keys are split into subtrees
-of about :data:`SUBTREE` leaves by prefixes of different length: where many
-suffixes share a beginning, the prefix goes on until the parts are small enough.
+The tree is built in parts.  A suffix is described by two independent hashes of
+its whole window, a 64-bit key and a 32-bit check, so that windows which begin
+alike are told apart as well as any others.  The keys are split into subtrees of
+about :data:`SUBTREE` leaves by ranges of their values.
 
 Documents are dealt to chunks by their content.  A chunk sends each of its keys
 once, however often it occurs there, so a passage that a third of all documents
@@ -24,23 +22,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import Words, hash_ranges, text_slices
+from ledgerflow.llm.columns import Words, hash_ranges, mix, text_slices
 
 WINDOW = 35
-STEM = 8
 CHUNK_BYTES = 3 << 20  # of text, on average
 SUBTREE = 1 << 21
-_HALF = np.uint64(32)
 
 
-def suffix_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+def suffix_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes that have a whole window in their document, as positions of
-    their first words, and their keys."""
+    their first words, and the keys and checks of their windows."""
     hashes = words.hashes()
     ends = np.repeat(words.first[1:], np.diff(words.first))  # of each word's document
     at = np.flatnonzero(np.arange(len(hashes)) + window <= ends)
-    stem = hash_ranges(hashes, at, at + min(STEM, window))
-    return at, (stem >> _HALF << _HALF) | (hash_ranges(hashes, at, at + window) >> _HALF)
+    checks = hash_ranges(mix(hashes), at, at + window) >> np.uint64(32)
+    return at, hash_ranges(hashes, at, at + window), checks.astype(np.uint32)
+
+
+def _places(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which elements stand for the different windows, in order, how often each
+    window occurs, and for every element the place of its window."""
+    order = np.lexsort((checks, keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return order[new], np.bincount(places), places
 
 
 def _packed(keys: np.ndarray) -> bytes:
@@ -54,15 +61,17 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _chunk_keys(chunk: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, list[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]]:
-    """Different keys of a chunk, how often each occurs, and the parts they are from."""
-    parts = []
+def _chunk_keys(chunk: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, list[tuple[pa.RecordBatch, Words, np.ndarray]]]:
+    """Keys and checks of all windows of a chunk, and the parts they are from."""
+    parts, keys, checks = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
     for batch in chunk.to_batches():
         for part in text_slices(batch, "text"):
             words = Words(part["text"])
-            parts.append((part, words, *suffix_keys(words, window)))
-    keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(p[3] for p in parts)]), return_counts=True)
-    return keys, counts, parts
+            at, own_keys, own_checks = suffix_keys(words, window)
+            parts.append((part, words, at))
+            keys.append(own_keys)
+            checks.append(own_checks)
+    return np.concatenate(keys), np.concatenate(checks), parts
 
 
 def _prefixes(leaves: int, sample: np.ndarray) -> np.ndarray:
@@ -92,7 +101,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "do
     shared = documents.sparkSession.sparkContext.broadcast(bounds)
 
     def send(chunk: pa.Table) -> pa.Table:
-        keys, counts, _ = _chunk_keys(chunk, window)
+        keys, checks, _ = _chunk_keys(chunk, window)
+        first, counts, _ = _places(keys, checks)
+        keys, checks = keys[first], checks[first]
         cuts = [0, *np.searchsorted(keys, shared.value), len(keys)]
         spans = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
         return pa.table(
@@ -100,32 +111,31 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "do
                 "chunk": pa.array([chunk["chunk"][0].as_py()] * len(spans), pa.int64()),
                 "subtree": pa.array([i for i, _ in spans], pa.int32()),
                 "keys": pa.array([_packed(keys[s]) for _, s in spans], pa.binary()),
+                "checks": pa.array([checks[s].tobytes() for _, s in spans], pa.binary()),
                 "again": pa.array([np.packbits(counts[s] > 1).tobytes() for _, s in spans], pa.binary()),
             }
         )
 
     def grow(subtree: pa.Table) -> pa.Table:
         leaves = [_unpacked(k) for k in subtree["keys"].to_pylist()]
-        nodes, counts = np.unique(np.concatenate(leaves), return_counts=True)
-        shared_nodes = nodes[counts > 1]
+        checks = np.frombuffer(b"".join(subtree["checks"].to_pylist()), np.uint32)
+        _, counts, places = _places(np.concatenate(leaves), checks)
+        shared_nodes = np.split(counts[places] > 1, np.cumsum([len(keys) for keys in leaves])[:-1])
         repeated = []
-        for keys, again in zip(leaves, subtree["again"].to_pylist(), strict=True):
-            found = np.unpackbits(np.frombuffer(again, np.uint8), count=len(keys)).astype(bool)
-            if len(shared_nodes):
-                at = np.minimum(np.searchsorted(shared_nodes, keys), len(shared_nodes) - 1)
-                found |= shared_nodes[at] == keys
-            repeated.append(np.packbits(found).tobytes())
+        for found, again in zip(shared_nodes, subtree["again"].to_pylist(), strict=True):
+            repeated.append(np.packbits(found | np.unpackbits(np.frombuffer(again, np.uint8), count=len(found)).astype(bool)).tobytes())
         return pa.table({"chunk": subtree["chunk"], "subtree": subtree["subtree"], "n": pa.array(map(len, leaves), pa.int32()), "repeated": pa.array(repeated, pa.binary())})
 
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, _, parts = _chunk_keys(chunk, window)
+        keys, checks, parts = _chunk_keys(chunk, window)
         answers = answers.sort_by("subtree")
         bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(answers["repeated"].to_pylist(), answers["n"].to_pylist(), strict=True)]
-        repeated = np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)
-        out = [_kept(part, words, at[repeated[np.searchsorted(keys, own)]], window) for part, words, at, own in parts]
+        repeated = np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)[_places(keys, checks)[2]]
+        ends = np.cumsum([len(at) for _, _, at in parts])
+        out = [_kept(part, words, at[repeated[end - len(at) : end]], window) for (part, words, at), end in zip(parts, ends, strict=True)]
         return pa.Table.from_batches(out, _kept_schema(chunk.schema.field("doc_id").type))
 
-    keys = chunked.groupBy("chunk").applyInArrow(send, "chunk long, subtree int, keys binary, again binary")
+    keys = chunked.groupBy("chunk").applyInArrow(send, "chunk long, subtree int, keys binary, checks binary, again binary")
     answers = keys.groupBy("subtree").applyInArrow(grow, "chunk long, subtree int, n int, repeated binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, n_removed long, kept string"
@@ -138,7 +148,7 @@ def _sample(chunked: DataFrame, window: int) -> np.ndarray:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                _, keys = suffix_keys(Words(part["text"]), window)
+                _, keys, _ = suffix_keys(Words(part["text"]), window)
                 yield pa.record_batch({"key": keys[::101].view(np.int64)})
 
     found = chunked.select("text").mapInArrow(draw, "key long").orderBy(F.xxhash64("key")).limit(200_000)
