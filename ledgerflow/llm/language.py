@@ -114,8 +114,18 @@ def nearest_language(letters: str, profiles: Profiles) -> tuple[str, float]:
     return profiles.languages[best], 1 - float(distance[best]) / (PROFILE_SIZE * len(grams))
 
 
+def has_letters(text: Column | str) -> Column:
+    """Whether there is anything in a text to tell a language by; false for null."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(pc.fill_null(texts, ""), r"[\pL\pM]")
+
+    return F.arrow_udf(run, "boolean")(text)
+
+
 def identify(text: Column | str, profiles: Profiles) -> Column:
-    """(lang, score) of each whole text; ``und`` and 0 for null and letterless texts."""
+    """(lang, score) of each whole text; ``und`` and 0 for null and letterless texts,
+    and for all texts if the profiles have no language."""
 
     def predict(texts: pa.Array) -> pa.Array:
         found = [nearest_language(letters, profiles) for letters in _letters(texts)]
