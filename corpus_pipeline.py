@@ -16,13 +16,14 @@ from ledgerflow.llm.tables import materialise, read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any recognisable language (null or letterless
-    texts) and fill in missing language labels.  Where no document has a label
-    there is nothing to learn from, and labels stay missing."""
+    texts), fill in missing language labels and correct those of texts that are
+    clearly nearer to another language.  Where no document has a label there is
+    nothing to learn from, and labels stay missing."""
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(language.has_letters("text"))
-    found = docs.withColumn("_found", language.identify("text", profiles)["lang"]).where(F.col("_found") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    found = docs.withColumn("_found", language.check_labels("text", "lang", profiles)).where("_found is not null")
+    return found.withColumn("lang", F.col("_found")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,12 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import in_slices
+from ledgerflow.llm.columns import in_slices, text_slices
 
 UNKNOWN = "und"
 PROFILE_SIZE = 400
 # Different texts per language, at most, that profiles are learned from.
 SAMPLE_TEXTS = 2000
+# A language is clearly nearer than another if the sum of the differences over a
+# text's n-grams is this many times what differences of random sign would add up
+# to.  Texts of a few words never get there.
+CLEARLY = 4
 
 
 @dataclass(frozen=True)
@@ -101,17 +105,37 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return Profiles(languages, grams, places)
 
 
+def _distances(letters: str, profiles: Profiles) -> np.ndarray:
+    """How far each n-gram of a text (rows) stands from its place in each language."""
+    grams, _ = frequent_grams(letters)
+    at = np.minimum(np.searchsorted(profiles.grams, grams), len(profiles.grams) - 1)
+    places = np.where((profiles.grams[at] == grams)[:, None], profiles.places[at], -1)
+    return np.where(places < 0, PROFILE_SIZE, np.abs(places - np.arange(len(grams))[:, None]))
+
+
 def nearest_language(letters: str, profiles: Profiles) -> tuple[str, float]:
     """The nearest language (first by name on a tie) and its closeness, 0 to 1."""
     if not letters.strip() or not profiles.languages:
         return UNKNOWN, 0.0
-    grams, _ = frequent_grams(letters)
-    at = np.minimum(np.searchsorted(profiles.grams, grams), len(profiles.grams) - 1)
-    places = np.where((profiles.grams[at] == grams)[:, None], profiles.places[at], -1)
-    moved = np.abs(places - np.arange(len(grams))[:, None])
-    distance = np.where(places < 0, PROFILE_SIZE, moved).sum(axis=0)
+    distances = _distances(letters, profiles)
+    distance = distances.sum(axis=0)
     best = int(distance.argmin())
-    return profiles.languages[best], 1 - float(distance[best]) / (PROFILE_SIZE * len(grams))
+    return profiles.languages[best], 1 - float(distance[best]) / (PROFILE_SIZE * len(distances))
+
+
+def checked_label(letters: str, label: str | None, profiles: Profiles) -> str | None:
+    """The label of a text, or the nearest language if there is no label or that
+    language is clearly nearer than the label's; None for letterless texts."""
+    if not letters.strip():
+        return None
+    if label is None:
+        return nearest_language(letters, profiles)[0]
+    if label not in profiles.languages:
+        return label
+    distances = _distances(letters, profiles)
+    best = int(distances.sum(axis=0).argmin())
+    nearer = (distances[:, profiles.languages.index(label)] - distances[:, best]).astype(float)
+    return profiles.languages[best] if nearer.sum() > CLEARLY * np.sqrt((nearer**2).sum()) else label
 
 
 def has_letters(text: Column | str) -> Column:
@@ -136,3 +160,17 @@ def identify(text: Column | str, profiles: Profiles) -> Column:
         return in_slices(predict, texts)
 
     return F.arrow_udf(run, "lang string, score double")(text)
+
+
+def check_labels(text: Column | str, label: Column | str, profiles: Profiles) -> Column:
+    """Each text's label, filled in where it is missing and corrected where another
+    language is clearly nearer; null for null and letterless texts."""
+
+    def run(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        found = []
+        for part in text_slices(pa.record_batch({"text": texts, "label": labels}), "text"):
+            rows = zip(_letters(part["text"]), part["label"].to_pylist(), strict=True)
+            found += [checked_label(letters, given, profiles) for letters, given in rows]
+        return pa.array(found, pa.string())
+
+    return F.arrow_udf(run, "string")(text, label)
