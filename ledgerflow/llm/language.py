@@ -71,9 +71,18 @@ def learn_profiles(labelled: DataFrame, text: str = "text", lang: str = "lang",
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    nearest = Window.partitionBy("lang").orderBy("hash")
+    different = rows.select("lang", "hash", F.shiftright("hash", 52).alias("range")).distinct()
+    # Counts by range of hashes tell which ranges hold the smallest ones, so that
+    # no task ranks all texts of a language.
+    lower = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        different.groupBy("lang", "range").agg(F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0))).where(F.col("before") < sample)
+    )
+    smallest = Window.partitionBy("lang").orderBy("hash")
     limits = (
-        rows.select("lang", "hash").withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= sample)
+        different.join(F.broadcast(ranges.select("lang", "range")), ["lang", "range"])
+        .withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= sample)
         .groupBy("lang").agg(F.max("hash").alias("limit"))
     )
     chosen = (
