@@ -46,6 +46,8 @@ _UPPER, _LOWER, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvw
 ENCODINGS = {
     "hex": _DIGITS + "abcdef",
     "HEX": _DIGITS + "ABCDEF",
+    "lower": _LOWER,
+    "upper": _UPPER,
     "base32": _UPPER + "234567",
     "base36": _DIGITS + _LOWER,
     "base62": _DIGITS + _UPPER + _LOWER,
@@ -123,8 +125,6 @@ def _random_spans(text: str, taken: list[tuple[int, int]]) -> list[tuple[str, in
     tested = []
     for m in _LONG.finditer(text):
         string = m[0].rstrip("=")
-        if string.isalpha() and (string[1:].islower() or string.isupper()):
-            continue  # a long word in one case
         if any(start < m.end() and m.start() < end for start, end in taken):
             continue
         encoding = encoding_of(string)
