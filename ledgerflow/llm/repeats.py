@@ -1,16 +1,15 @@
 """Remove long passages that occur more than once in a corpus.
 
-A passage repeats if a window of words starts at two places.  In a suffix tree
-over all documents those windows are the inner nodes at that depth or deeper.
-The tree is built in parts.  A suffix is described by two independent hashes of
-its whole window, a 64-bit key and a 32-bit check, so that windows which begin
-alike are told apart as well as any others.  The keys are split into subtrees of
-about :data:`SUBTREE` leaves by ranges of their values.
+A passage repeats if a window of words starts at two places.  Only windows of one
+length matter, so they are compared by hashes of all their words, a 64-bit key and
+an independent 32-bit check; no suffix tree or other order of the suffixes is
+needed.  Keys are split into ranges of about :data:`RANGE_KEYS` keys, and equal
+windows meet in the same range.
 
 Documents are dealt to chunks by their content.  A chunk sends each of its keys
 once, however often it occurs there, so a passage that a third of all documents
-share costs a subtree one leaf per chunk.  The subtrees answer with a bit per
-key, and each chunk cuts its own documents.
+share costs a range one key per chunk.  The ranges answer with a bit per key, and
+each chunk cuts its own documents.
 """
 
 from __future__ import annotations
@@ -26,12 +25,12 @@ from ledgerflow.llm.columns import Words, hash_ranges, mix, text_slices
 
 WINDOW = 35
 CHUNK_BYTES = 3 << 20  # of text, on average
-SUBTREE = 1 << 21
+RANGE_KEYS = 1 << 21
 
 
-def suffix_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The suffixes that have a whole window in their document, as positions of
-    their first words, and the keys and checks of their windows."""
+def window_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that end within their document, as positions of their first
+    words, and their keys and checks."""
     hashes = words.hashes()
     ends = np.repeat(words.first[1:], np.diff(words.first))  # of each word's document
     at = np.flatnonzero(np.arange(len(hashes)) + window <= ends)
@@ -67,16 +66,16 @@ def _chunk_keys(chunk: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, l
     for batch in chunk.to_batches():
         for part in text_slices(batch, "text"):
             words = Words(part["text"])
-            at, own_keys, own_checks = suffix_keys(words, window)
+            at, own_keys, own_checks = window_keys(words, window)
             parts.append((part, words, at))
             keys.append(own_keys)
             checks.append(own_checks)
     return np.concatenate(keys), np.concatenate(checks), parts
 
 
-def _prefixes(leaves: int, sample: np.ndarray) -> np.ndarray:
-    """First keys of the subtrees, from a sample of all keys."""
-    parts = -(-leaves // SUBTREE)
+def _prefixes(sent: int, sample: np.ndarray) -> np.ndarray:
+    """First keys of the ranges, from a sample of all keys."""
+    parts = -(-sent // RANGE_KEYS)
     return np.unique(np.sort(sample)[np.arange(1, parts) * len(sample) // parts]) if parts > 1 and len(sample) else np.zeros(0, np.uint64)
 
 
@@ -93,11 +92,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "do
     chunks = size // CHUNK_BYTES + 1
     # Content decides the chunk, so a task that is run again finds the same rows.
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    # Bounds of the subtrees only balance them; a few chunks are enough to place them.
-    leaves = size // 6
+    # Bounds of the ranges only balance them; a few chunks are enough to place them.
+    sent = size // 6
     bounds = np.zeros(0, np.uint64)
-    if leaves > SUBTREE:
-        bounds = _prefixes(leaves, _sample(chunked.where(F.col("chunk") < 1 + chunks // 100), window))
+    if sent > RANGE_KEYS:
+        bounds = _prefixes(sent, _sample(chunked.where(F.col("chunk") < 1 + chunks // 100), window))
     shared = documents.sparkSession.sparkContext.broadcast(bounds)
 
     def send(chunk: pa.Table) -> pa.Table:
@@ -109,34 +108,34 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "do
         return pa.table(
             {
                 "chunk": pa.array([chunk["chunk"][0].as_py()] * len(spans), pa.int64()),
-                "subtree": pa.array([i for i, _ in spans], pa.int32()),
+                "key_range": pa.array([i for i, _ in spans], pa.int32()),
                 "keys": pa.array([_packed(keys[s]) for _, s in spans], pa.binary()),
                 "checks": pa.array([checks[s].tobytes() for _, s in spans], pa.binary()),
                 "again": pa.array([np.packbits(counts[s] > 1).tobytes() for _, s in spans], pa.binary()),
             }
         )
 
-    def grow(subtree: pa.Table) -> pa.Table:
-        leaves = [_unpacked(k) for k in subtree["keys"].to_pylist()]
-        checks = np.frombuffer(b"".join(subtree["checks"].to_pylist()), np.uint32)
-        _, counts, places = _places(np.concatenate(leaves), checks)
-        shared_nodes = np.split(counts[places] > 1, np.cumsum([len(keys) for keys in leaves])[:-1])
+    def compare(key_range: pa.Table) -> pa.Table:
+        sent = [_unpacked(k) for k in key_range["keys"].to_pylist()]
+        checks = np.frombuffer(b"".join(key_range["checks"].to_pylist()), np.uint32)
+        _, counts, places = _places(np.concatenate(sent), checks)
+        elsewhere = np.split(counts[places] > 1, np.cumsum([len(keys) for keys in sent])[:-1])
         repeated = []
-        for found, again in zip(shared_nodes, subtree["again"].to_pylist(), strict=True):
+        for found, again in zip(elsewhere, key_range["again"].to_pylist(), strict=True):
             repeated.append(np.packbits(found | np.unpackbits(np.frombuffer(again, np.uint8), count=len(found)).astype(bool)).tobytes())
-        return pa.table({"chunk": subtree["chunk"], "subtree": subtree["subtree"], "n": pa.array(map(len, leaves), pa.int32()), "repeated": pa.array(repeated, pa.binary())})
+        return pa.table({"chunk": key_range["chunk"], "key_range": key_range["key_range"], "n": pa.array(map(len, sent), pa.int32()), "repeated": pa.array(repeated, pa.binary())})
 
     def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         keys, checks, parts = _chunk_keys(chunk, window)
-        answers = answers.sort_by("subtree")
+        answers = answers.sort_by("key_range")
         bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(answers["repeated"].to_pylist(), answers["n"].to_pylist(), strict=True)]
         repeated = np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)[_places(keys, checks)[2]]
         ends = np.cumsum([len(at) for _, _, at in parts])
         out = [_kept(part, words, at[repeated[end - len(at) : end]], window) for (part, words, at), end in zip(parts, ends, strict=True)]
         return pa.Table.from_batches(out, _kept_schema(chunk.schema.field("doc_id").type))
 
-    keys = chunked.groupBy("chunk").applyInArrow(send, "chunk long, subtree int, keys binary, checks binary, again binary")
-    answers = keys.groupBy("subtree").applyInArrow(grow, "chunk long, subtree int, n int, repeated binary")
+    keys = chunked.groupBy("chunk").applyInArrow(send, "chunk long, key_range int, keys binary, checks binary, again binary")
+    answers = keys.groupBy("key_range").applyInArrow(compare, "chunk long, key_range int, n int, repeated binary")
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, n_removed long, kept string"
     return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, schema)
@@ -148,7 +147,7 @@ def _sample(chunked: DataFrame, window: int) -> np.ndarray:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                _, keys, _ = suffix_keys(Words(part["text"]), window)
+                _, keys, _ = window_keys(Words(part["text"]), window)
                 yield pa.record_batch({"key": keys[::101].view(np.int64)})
 
     found = chunked.select("text").mapInArrow(draw, "key long").orderBy(F.xxhash64("key")).limit(200_000)
