@@ -82,6 +82,15 @@ ROSTER_HEADERS = {
 DEFAULT_RUN_DATE = dt.date(2024, 12, 6)
 
 
+# Columns in which a drinks booking must equal a ledger row to count as billed.
+WHOLE_ROW = (
+    "first_name", "last_name", "purchased_at", "product",
+    "quantity", "amount", "paid_status", "note",
+)
+# A narrower choice: whatever the payer had at that minute counts as billed.
+PAYER_AND_TIME = ("first_name", "last_name", "purchased_at")
+
+
 @dataclass(frozen=True)
 class BillingConfig:
     """Parameters of one billing run.
@@ -104,6 +113,8 @@ class BillingConfig:
     # Regular expression whose first group is the sequence of a number of the
     # run year; ``None`` means ``^<run year>-(\d+)``.
     sequence_pattern: str | None = None
+    # Match of drinks bookings with the ledger: WHOLE_ROW or PAYER_AND_TIME.
+    ledger_match: tuple[str, ...] = WHOLE_ROW
     # Payment method of new guest contacts: (roster payment type, method id)
     # pairs and the id for every other type.  No pairs: every guest gets the
     # default.  A rule once considered for the roster was

@@ -90,6 +90,18 @@ def late_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.late_rows(b.unbilled, b.ledger).select(*DRINK_OUT, "last_billed_at")
 
 
+def double_billing_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings about to be billed although the ledger has one of the same payer
+    and minute."""
+    b = billing(spark, tables_dir)
+    return reconcile.double_billing_suspects(b.unbilled.select(*DRINK_OUT), b.ledger)
+
+
+def trace_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every export row, and on which new invoice it stands."""
+    return billing(spark, tables_dir).traced
+
+
 def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ledger rows equal to no export row, with their copies."""
     b = billing(spark, tables_dir)

@@ -36,9 +36,11 @@ def type_drink_rows(raw: DataFrame) -> DataFrame:
 
     Columns: the typed ones of :data:`DRINK_TYPED`, ``raw_purchased_at``,
     ``raw_quantity``, ``raw_amount`` and ``reason`` (null for a valid row).
-    Unknown export columns are dropped here; the raw eight texts are enough to
-    rebuild the row.
+    Columns the export has beyond its eight follow as text; one whose name is
+    taken gets ``export_`` in front.
     """
+    known = {*DRINK_TYPED, "raw_purchased_at", "raw_quantity", "raw_amount", "reason", "purchased_at_ts", "quantity_int", "amount_dec"}
+    extra = {c: f"export_{c}" if c in known else c for c in raw.columns if c not in schemas.DRINK_COLUMNS}
     ts = parsing.purchase_timestamp("purchased_at")
     amt = parsing.amount("amount")
     qty = parsing.quantity("quantity")
@@ -52,6 +54,7 @@ def type_drink_rows(raw: DataFrame) -> DataFrame:
         F.col("purchased_at").alias("raw_purchased_at"),
         F.col("quantity").alias("raw_quantity"),
         F.col("amount").alias("raw_amount"),
+        *[F.col(f"`{c}`").alias(name) for c, name in extra.items()],
     )
     reason = _first_failure([
         ("bad_date", F.col("purchased_at_ts").isNull()),
@@ -69,6 +72,7 @@ def type_drink_rows(raw: DataFrame) -> DataFrame:
         "paid_status", "note",
         "raw_purchased_at", "raw_quantity", "raw_amount",
         reason.alias("reason"),
+        *[F.col(f"`{name}`") for name in extra.values()],
     )
 
 
@@ -89,15 +93,15 @@ def drink_rejects(typed: DataFrame) -> DataFrame:
     )
 
 
-def raw_drink_columns(df: DataFrame) -> DataFrame:
-    """The eight export texts of typed rows, exactly as read."""
+def raw_drink_columns(df: DataFrame, *others: str, **more: Column) -> DataFrame:
+    """The eight export texts of typed rows, exactly as read, then ``others``."""
     return df.select(
         "first_name", "last_name",
         F.col("raw_purchased_at").alias("purchased_at"),
         "product",
         F.col("raw_quantity").alias("quantity"),
         F.col("raw_amount").alias("amount"),
-        "paid_status", "note",
+        "paid_status", "note", *others, *[value.alias(name) for name, value in more.items()],
     )
 
 

@@ -19,10 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow import config, schemas
 
 # Columns compared as parsed values when a drinks booking meets the ledger.
-DRINK_MATCH_KEYS = (
-    "first_name", "last_name", "purchased_at", "product",
-    "quantity", "amount", "paid_status", "note",
-)
+DRINK_MATCH_KEYS = config.WHOLE_ROW
 COURT_MATCH_KEYS = (
     "play_date", "start_time", "end_time", "players",
     "duration", "amount", "paid_status", "court",
@@ -49,21 +46,32 @@ def exclude_billed(bookings: DataFrame, ledger: DataFrame, keys=DRINK_MATCH_KEYS
     return bookings.join(led, _null_safe_condition(bookings, led, keys), "left_anti")
 
 
+def mark_billed(bookings: DataFrame, ledger: DataFrame, keys=DRINK_MATCH_KEYS) -> DataFrame:
+    """All ``bookings`` with ``billed``: whether a ledger row equals them on ``keys``.
+
+    The ledger's different keys are joined, so no booking is repeated.
+    """
+    led = ledger.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct().withColumn("_in_ledger", F.lit(True))
+    same = reduce(lambda a, b: a & b, [bookings[k].eqNullSafe(led[f"_{k}"]) for k in keys])
+    found = bookings.join(led, same, "left")
+    return found.select(*bookings.columns, F.col("_in_ledger").isNotNull().alias("billed"))
+
+
 def unbilled_drinks(
     valid_bookings: DataFrame,
     typed_ledger: DataFrame,
     status: str = config.UNPAID_STATUS,
+    keys=DRINK_MATCH_KEYS,
 ) -> DataFrame:
     """Valid unpaid bookings that no ledger row cancels.
 
-    The booking side only holds unpaid rows, so only unpaid ledger rows can
-    match; filtering them first shrinks the join and reaches the scan.
+    The booking side only holds unpaid rows.  If the status is one of ``keys``,
+    only unpaid ledger rows can match; filtering them first shrinks the join and
+    reaches the scan.
     """
-    return exclude_billed(
-        unpaid(valid_bookings, status),
-        unpaid(typed_ledger, status),
-        DRINK_MATCH_KEYS,
-    )
+    if "paid_status" in keys:
+        typed_ledger = unpaid(typed_ledger, status)
+    return exclude_billed(unpaid(valid_bookings, status), typed_ledger, keys)
 
 
 def unbilled_court(
@@ -122,3 +130,22 @@ def late_rows(unbilled: DataFrame, typed_ledger: DataFrame, keys=schemas.PAYER)
     return unbilled.join(last, list(keys), "inner").where(
         F.col("purchased_at") <= F.col("last_billed_at")
     )
+
+
+def double_billing_suspects(unbilled: DataFrame, typed_ledger: DataFrame) -> DataFrame:
+    """Unbilled rows for which the ledger has a row of the same payer and minute,
+    with ``ledger_rows`` (how many, repeats counted) and ``same_product``.
+
+    Only rows with a name and a readable time can match.  The ledger is counted
+    per payer, minute and product and then once more per payer and minute, so a
+    booking joins one row of each however often the ledger repeats it.
+    """
+    keys = list(config.PAYER_AND_TIME)
+    per_product = typed_ledger.groupBy(*keys, "product").agg(F.count(F.lit(1)).alias("_n"))
+    per_minute = per_product.groupBy(*keys).agg(
+        F.sum("_n").alias("ledger_rows"),
+        F.collect_set("product").alias("_products"),
+        F.bool_or(F.col("product").isNull()).alias("_no_product"),
+    )
+    same = F.coalesce(F.array_contains("_products", F.col("product")), F.col("_no_product"))
+    return unbilled.join(per_minute, keys, "inner").select(*unbilled.columns, "ledger_rows", same.alias("same_product"))

@@ -27,19 +27,19 @@ from ledgerflow.operators import ingest, invoices, matching, numbering, reconcil
 from ledgerflow.plans.matching import PayerMatch
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import exports
-from ledgerflow.sources.runs import RunStore
+from ledgerflow.sources.runs import RunStore, commit_with_retries
 from ledgerflow.sources.tables import InputTables
 
 RUN_KIND = "drinks"
-INVOICE_KINDS = ("drinks", "guest_play")
+LEDGER = "drinks"  # of the run folder
 
 
 def issued_with_committed(issued: DataFrame, store: RunStore | None) -> DataFrame:
     """The issued-invoice snapshot plus committed outbox invoices of earlier
-    runs (drinks and guest fees) that the snapshot does not show yet."""
+    runs of any kind that the snapshot does not show yet."""
     if store is None:
         return issued
-    committed = store.read("outbox", schemas.INVOICE_OUTBOX, INVOICE_KINDS).select(
+    committed = store.read("outbox", schemas.INVOICE_OUTBOX).select(
         F.lit(None).cast("bigint").alias("invoice_id"),
         "inv_number", "invoice_date", "contact_id",
         F.col("total_price").cast("decimal(18,2)").alias("total_price"),
@@ -49,17 +49,12 @@ def issued_with_committed(issued: DataFrame, store: RunStore | None) -> DataFram
     return issued.unionByName(new)
 
 
-def ledger_with_committed(ledger_raw: DataFrame, store: RunStore | None, kind: str, columns) -> DataFrame:
-    """The ledger file plus ledger rows committed by earlier runs."""
-    if store is None:
-        return ledger_raw
-    delta = store.read("ledger_delta", schemas.text_schema(columns), [kind])
-    return reconcile.append_rows(ledger_raw.select(*columns), delta)
-
-
-def read_ledger(spark: SparkSession, path: str, first_run: bool, reader, columns, fmt=None) -> DataFrame:
-    """The ledger at ``path``; a missing ledger is an error unless this is
-    declared the first run, since an empty ledger would bill everything again."""
+def read_ledger(spark: SparkSession, path: str | None, first_run: bool, reader, columns, fmt=None) -> DataFrame:
+    """The ledger file at ``path`` (None: there is none, and the run folder holds
+    the whole ledger); a missing ledger is an error unless this is declared the
+    first run, since an empty ledger would bill everything again."""
+    if path is None:
+        return spark.createDataFrame([], schemas.text_schema(columns))
     try:
         return reader(spark, path, fmt)
     except exports.MissingInputError:
@@ -68,6 +63,29 @@ def read_ledger(spark: SparkSession, path: str, first_run: bool, reader, columns
         return spark.createDataFrame([], schemas.text_schema(columns))
 
 
+def committed_ledger(spark: SparkSession, store: RunStore | None, name: str, type_rows, columns,
+                     needed: bool = False) -> DataFrame | None:
+    """Typed ledger rows of committed runs, with their ``month``."""
+    schema = type_rows(spark.createDataFrame([], schemas.text_schema(columns))).schema
+    rows = store.read_ledger(name, schema) if store else None
+    if rows is None and needed:
+        raise exports.MissingInputError(f"no ledger file and no committed {name} ledger")
+    return rows
+
+
+def with_months_of(ledger: DataFrame, committed: DataFrame | None, bookings: DataFrame, day: str) -> DataFrame:
+    """``ledger`` and those committed rows that can equal one of ``bookings``: the
+    rows of the bookings' months.
+
+    The months are fetched first (one row each), so that the scan of the
+    committed ledger leaves out all other months.
+    """
+    if committed is None:
+        return ledger
+    months = [r["month"] for r in bookings.select(F.trunc(day, "month").alias("month")).distinct().collect()]
+    return ledger.unionByName(committed.where(F.col("month").isin(months)).drop("month"))
+
+
 @dataclass
 class DrinksBilling:
     """All tables of one drinks billing run, built lazily from raw inputs."""
@@ -79,6 +97,8 @@ class DrinksBilling:
     contact_groups: DataFrame
     issued_raw: DataFrame
     cfg: BillingConfig
+    # Typed rows that committed runs added to the ledger, with their month.
+    ledger_committed: DataFrame | None = None
     # Materialise the unbilled rows once (see :attr:`unbilled_rows`); worth it
     # when both the invoices and the billed ledger rows are produced.
     reuse_unbilled: bool = False
@@ -92,7 +112,11 @@ class DrinksBilling:
                              schemas.DRINK_COLUMNS, tables.fmt)
         return cls(
             bookings_raw=exports.read_drink_export(spark, tables.drink_bookings, tables.fmt),
-            ledger_raw=ledger_with_committed(ledger, store, RUN_KIND, schemas.DRINK_COLUMNS),
+            ledger_raw=ledger,
+            ledger_committed=committed_ledger(
+                spark, store, LEDGER, ingest.type_drink_ledger, schemas.DRINK_COLUMNS,
+                needed=tables.billed_ledger is None and not first_run,
+            ),
             roster_raw=exports.read_roster(spark, tables.roster, tables.fmt),
             contacts=exports.read_contacts(spark, tables.contacts),
             contact_groups=exports.read_contact_groups(spark, tables.contact_groups),
@@ -116,12 +140,15 @@ class DrinksBilling:
 
     @cached_property
     def ledger(self) -> DataFrame:
+        """The ledger file, typed."""
         return ingest.type_drink_ledger(self.ledger_raw, self.cfg.unpaid_status)
 
     @cached_property
     def unbilled(self) -> DataFrame:
         """Valid unpaid rows that the ledger does not cancel, raw texts kept."""
-        return reconcile.unbilled_drinks(self.valid, self.ledger, self.cfg.unpaid_status)
+        status = self.cfg.unpaid_status
+        ledger = with_months_of(self.ledger, self.ledger_committed, reconcile.unpaid(self.valid, status), "purchase_date")
+        return reconcile.unbilled_drinks(self.valid, ledger, status, self.cfg.ledger_match)
 
     @cached_property
     def unbilled_rows(self) -> DataFrame:
@@ -201,21 +228,29 @@ class DrinksBilling:
     def outbox(self) -> DataFrame:
         return invoices.outbox(self.invoices, self.items, self.contacts, self.cfg)
 
+    def billed_by(self, numbered: DataFrame) -> DataFrame:
+        """The unbilled rows of the invoiced payers, as a ledger holds them."""
+        rows = reconcile.rows_of_payers(self.unbilled_rows, numbered)
+        return rows.select(*self.ledger.columns)
+
     @cached_property
     def ledger_delta(self) -> DataFrame:
         """Exactly the billed rows, as the export wrote them."""
-        rows = reconcile.rows_of_payers(self.unbilled_rows, self.numbered)
-        return ingest.raw_drink_columns(rows)
+        return ingest.raw_drink_columns(self.billed_by(self.numbered))
 
     @cached_property
-    def rejects(self) -> DataFrame:
-        """Unpaid unreadable rows (stage booking) and rejected payers."""
-        b = reconcile.unpaid(self.booking_rejects, self.cfg.unpaid_status).select(
+    def unreadable(self) -> DataFrame:
+        """Unpaid rows that cannot be read, as rows of the rejects table."""
+        return reconcile.unpaid(self.booking_rejects, self.cfg.unpaid_status).select(
             F.lit("booking").alias("stage"), "reason", *schemas.PAYER,
             F.concat_ws(" | ", F.coalesce("purchased_at", F.lit("")), F.coalesce("product", F.lit("")),
                         F.coalesce("quantity", F.lit("")), F.coalesce("amount", F.lit(""))).alias("detail"),
         )
-        return b.unionByName(self.match.payer_rejects())
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Unpaid unreadable rows (stage booking) and rejected payers."""
+        return self.unreadable.unionByName(self.match.payer_rejects())
 
     @cached_property
     def payer_outcomes(self) -> DataFrame:
@@ -227,6 +262,28 @@ class DrinksBilling:
             F.col("lines").cast("bigint").alias("open_lines"),
         )
 
+    @cached_property
+    def traced(self) -> DataFrame:
+        """Every export row as read, with its outcome and new invoice number.
+
+        Outcomes: ``not_on_account``, the reason of an unreadable row,
+        ``billed_before``, ``invoiced``, or the reason why its payer is rejected.
+        """
+        rows = ingest.raw_drink_columns(self.typed, "reason", on_account=F.col("paid_status").eqNullSafe(self.cfg.unpaid_status))
+        settled = rows.where("not on_account or reason is not null").select(
+            *schemas.DRINK_COLUMNS, F.when(~F.col("on_account"), "not_on_account").otherwise(F.col("reason")).alias("outcome"),
+            F.lit(None).cast("string").alias("inv_number"),
+        )
+        candidates = reconcile.unpaid(self.valid, self.cfg.unpaid_status)
+        marked = reconcile.mark_billed(candidates, self.ledger, self.cfg.ledger_match)
+        payers = self.match.outcomes.select(*schemas.PAYER, "outcome").join(
+            self.numbered.select(*schemas.PAYER, "inv_number"), list(schemas.PAYER), "left"
+        )
+        open_ = marked.join(payers, list(schemas.PAYER), "left")
+        outcome = F.when(F.col("billed"), "billed_before").otherwise(F.col("outcome"))
+        number = F.when(~F.col("billed"), F.col("inv_number"))
+        return settled.unionByName(ingest.raw_drink_columns(open_, outcome=outcome, inv_number=number))
+
     @cached_property
     def preview(self) -> DataFrame:
         """Payers, lines and amount per outcome; writes and numbers nothing."""
@@ -246,7 +303,7 @@ class DrinksBilling:
 def run_drinks_billing(
     spark: SparkSession,
     tables: InputTables,
-    runs_root: str,
+    runs_root: str | RunStore,
     cfg: BillingConfig | None = None,
     dry_run: bool = False,
     first_run: bool = False,
@@ -257,19 +314,28 @@ def run_drinks_billing(
     outcome is returned.  Otherwise the outbox, the ledger rows and the
     rejects are written into a new run folder and committed together; the
     committed state of earlier runs (their invoices and ledger rows) is part of
-    the input, so a rerun bills nothing twice.
+    the input, so a rerun bills nothing twice.  If another run commits in the
+    meantime, this one is computed and numbered again.
     """
     cfg = cfg or BillingConfig()
-    store = RunStore(spark, runs_root)
-    run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True)
-    if dry_run:
-        return {"preview": run.preview.collect()}
-    pending = store.begin(RUN_KIND, cfg.run_date)
-    store.write(pending, "outbox", run.outbox)
-    store.write(pending, "ledger_delta", run.ledger_delta)
-    store.write(pending, "rejects", run.rejects)
-    # Every export row, paid ones included, is in one of these two.
-    store.write(pending, "bookings", ingest.valid_drink_rows(run.typed))
-    store.write(pending, "quarantine", ingest.drink_rejects(run.typed))
-    store.commit(pending, cfg.run_date, ["outbox", "ledger_delta", "rejects", "bookings", "quarantine"])
-    return {"run_id": pending.run_id, "path": pending.path}
+
+    def attempt(store: RunStore) -> dict:
+        run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True)
+        if dry_run:
+            return {"preview": run.preview.collect()}
+        pending = store.begin(RUN_KIND, cfg.run_date)
+        written = {
+            "outbox": run.outbox,
+            "invoices": run.invoices.drop("seq"),
+            "rejects": run.rejects,
+            # Every export row, paid ones included, is in one of these two.
+            "bookings": ingest.valid_drink_rows(run.typed),
+            "quarantine": ingest.drink_rejects(run.typed),
+        }
+        for table, rows in written.items():
+            store.write(pending, table, rows)
+        store.write_ledger(pending, LEDGER, run.billed_by(run.numbered), "purchase_date")
+        store.commit(pending, cfg.run_date, [*written, f"ledger/{LEDGER}"])
+        return {"run_id": pending.run_id, "path": pending.path}
+
+    return commit_with_retries(runs_root if isinstance(runs_root, RunStore) else RunStore(spark, runs_root), attempt)

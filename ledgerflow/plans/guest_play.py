@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.config import BillingConfig
 from ledgerflow.operators import ingest, invoices, matching, numbering, reconcile, rollup
-from ledgerflow.plans.drinks import issued_with_committed, ledger_with_committed, read_ledger
+from ledgerflow.plans.drinks import committed_ledger, issued_with_committed, read_ledger, with_months_of
 from ledgerflow.plans.matching import PayerMatch
 from ledgerflow.session import checkpoint_root
 from ledgerflow.sources import exports
-from ledgerflow.sources.runs import RunStore
+from ledgerflow.sources.runs import RunStore, commit_with_retries
 from ledgerflow.sources.tables import InputTables
 
 RUN_KIND = "guest_play"
+LEDGER = "court"  # of the run folder
 
 
 @dataclass
@@ -39,6 +40,8 @@ class GuestPlayBilling:
     contact_groups: DataFrame
     issued_raw: DataFrame
     cfg: BillingConfig
+    # Typed rows that committed runs added to the ledger, with their month.
+    ledger_committed: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: InputTables, cfg: BillingConfig | None = None,
@@ -48,7 +51,11 @@ class GuestPlayBilling:
                              schemas.COURT_COLUMNS, tables.fmt)
         return cls(
             bookings_raw=exports.read_court_export(spark, tables.court_bookings, tables.fmt),
-            ledger_raw=ledger_with_committed(ledger, store, RUN_KIND, schemas.COURT_COLUMNS),
+            ledger_raw=ledger,
+            ledger_committed=committed_ledger(
+                spark, store, LEDGER, ingest.type_court_ledger, schemas.COURT_COLUMNS,
+                needed=tables.court_ledger is None and not first_run,
+            ),
             roster_raw=exports.read_roster(spark, tables.roster, tables.fmt),
             contacts=exports.read_contacts(spark, tables.contacts),
             contact_groups=exports.read_contact_groups(spark, tables.contact_groups),
@@ -77,7 +84,9 @@ class GuestPlayBilling:
         """Unbilled court bookings, materialised once in the shared checkpoint
         folder, since totals, items and the ledger rows all read them."""
         checkpoint_root(self.bookings_raw.sparkSession)
-        return reconcile.unbilled_court(self.valid, self.ledger, self.cfg.unpaid_status).checkpoint(eager=True)
+        status = self.cfg.unpaid_status
+        ledger = with_months_of(self.ledger, self.ledger_committed, reconcile.unpaid(self.valid, status), "play_date")
+        return reconcile.unbilled_court(self.valid, ledger, status).checkpoint(eager=True)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -124,19 +133,27 @@ class GuestPlayBilling:
     def outbox(self) -> DataFrame:
         return invoices.outbox(self.invoices, self.items, self.contacts, self.cfg)
 
+    def billed_by(self, numbered: DataFrame) -> DataFrame:
+        """The unbilled bookings of the invoiced payers, as a ledger holds them."""
+        rows = reconcile.rows_of_payers(self.unbilled, numbered)
+        return rows.select(*self.ledger.columns)
+
     @cached_property
     def ledger_delta(self) -> DataFrame:
-        rows = reconcile.rows_of_payers(self.unbilled, self.numbered)
-        return ingest.raw_court_columns(rows)
+        return ingest.raw_court_columns(self.billed_by(self.numbered))
 
     @cached_property
-    def rejects(self) -> DataFrame:
-        b = reconcile.unpaid(self.typed.where(F.col("reason").isNotNull()), self.cfg.unpaid_status).select(
+    def unreadable(self) -> DataFrame:
+        """Unpaid bookings that cannot be read, as rows of the rejects table."""
+        return reconcile.unpaid(self.typed.where(F.col("reason").isNotNull()), self.cfg.unpaid_status).select(
             F.lit("booking").alias("stage"), "reason", *schemas.PAYER,
             F.concat_ws(" | ", *[F.coalesce(F.col("raw_" + c), F.lit("")) for c in ("play_date", "start_time", "end_time", "amount")],
                         F.coalesce("players", F.lit(""))).alias("detail"),
         )
-        return b.unionByName(self.match.payer_rejects())
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return self.unreadable.unionByName(self.match.payer_rejects())
 
     @cached_property
     def preview(self) -> DataFrame:
@@ -147,7 +164,6 @@ class GuestPlayBilling:
             F.sum("total").cast("decimal(28,2)").alias("amount"),
         )
 
-
     @cached_property
     def summary(self) -> DataFrame:
         """One row for the treasurer: counts, amounts and the number range."""
@@ -158,23 +174,31 @@ class GuestPlayBilling:
 def run_guest_play_billing(
     spark: SparkSession,
     tables: InputTables,
-    runs_root: str,
+    runs_root: str | RunStore,
     cfg: BillingConfig | None = None,
     dry_run: bool = False,
     first_run: bool = False,
 ) -> dict:
     """Run the guest-fee billing end to end (see :func:`run_drinks_billing`)."""
     cfg = cfg or BillingConfig()
-    store = RunStore(spark, runs_root)
-    run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run)
-    if dry_run:
-        return {"preview": run.preview.collect()}
-    pending = store.begin(RUN_KIND, cfg.run_date)
-    store.write(pending, "outbox", run.outbox)
-    store.write(pending, "ledger_delta", run.ledger_delta)
-    store.write(pending, "rejects", run.rejects)
-    # Every export row, paid ones included, is in one of these two.
-    store.write(pending, "bookings", ingest.valid_court_rows(run.typed))
-    store.write(pending, "quarantine", ingest.court_rejects(run.typed))
-    store.commit(pending, cfg.run_date, ["outbox", "ledger_delta", "rejects", "bookings", "quarantine"])
-    return {"run_id": pending.run_id, "path": pending.path}
+
+    def attempt(store: RunStore) -> dict:
+        run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run)
+        if dry_run:
+            return {"preview": run.preview.collect()}
+        pending = store.begin(RUN_KIND, cfg.run_date)
+        written = {
+            "outbox": run.outbox,
+            "invoices": run.invoices.drop("seq"),
+            "rejects": run.rejects,
+            # Every export row, paid ones included, is in one of these two.
+            "bookings": ingest.valid_court_rows(run.typed),
+            "quarantine": ingest.court_rejects(run.typed),
+        }
+        for table, rows in written.items():
+            store.write(pending, table, rows)
+        store.write_ledger(pending, LEDGER, run.billed_by(run.numbered), "play_date")
+        store.commit(pending, cfg.run_date, [*written, f"ledger/{LEDGER}"])
+        return {"run_id": pending.run_id, "path": pending.path}
+
+    return commit_with_retries(runs_root if isinstance(runs_root, RunStore) else RunStore(spark, runs_root), attempt)

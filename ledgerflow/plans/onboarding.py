@@ -17,22 +17,27 @@ from ledgerflow import schemas
 from ledgerflow.config import BillingConfig
 from ledgerflow.operators import matching
 from ledgerflow.plans.drinks import DrinksBilling
-from ledgerflow.sources.runs import RunStore
+from ledgerflow.sources.runs import RunStore, commit_with_retries
 from ledgerflow.sources.tables import InputTables
 
 RUN_KIND = "onboarding"
 
 
-def new_guest_records(run: DrinksBilling, committed: DataFrame | None = None) -> DataFrame:
-    """Guest contact records for unmatched payers with one roster row and a
-    postcode, minus those in ``committed`` (same names and zip)."""
-    payers = run.payer_totals.select(*schemas.PAYER)
+def records_for(payers: DataFrame, run: DrinksBilling) -> DataFrame:
+    """Guest contact records for those of ``payers`` without any contact who have
+    one roster row and a postcode."""
     unmatched = matching.unmatched(payers, run.roster, run.contacts)
     eligible = unmatched.where((F.col("roster_rows") == 1) & F.col("postcode").isNotNull())
     roster = run.roster.join(eligible.select(*schemas.PAYER), list(schemas.PAYER), "left_semi")
-    records = matching.guest_contact_records(
+    return matching.guest_contact_records(
         roster, run.groups, run.cfg.payment_methods, run.cfg.payment_method_default
     )
+
+
+def new_guest_records(run: DrinksBilling, committed: DataFrame | None = None) -> DataFrame:
+    """:func:`records_for` all payers with an open drinks balance, minus those in
+    ``committed`` (same names and zip)."""
+    records = records_for(run.payer_totals.select(*schemas.PAYER), run)
     if committed is not None:
         keys = ["first_name", "family_name", "zip"]
         records = records.join(committed.select(*keys), keys, "left_anti")
@@ -50,14 +55,17 @@ def onboard_guests(
     outbox of a new run and committed."""
     if not dry_run and not runs_root:
         raise ValueError("a folder of runs is needed to write new guest records")
-    store = RunStore(spark, runs_root) if runs_root else None
-    run = DrinksBilling.from_tables(spark, tables, cfg, store)
-    committed = store.read("contact_outbox", schemas.CONTACT_OUTBOX, [RUN_KIND]) if store else None
-    records = new_guest_records(run, committed)
-    if not dry_run:
-        cfg = cfg or BillingConfig()
+    cfg = cfg or BillingConfig()
+
+    def records(store: RunStore | None) -> DataFrame:
+        run = DrinksBilling.from_tables(spark, tables, cfg, store)
+        return new_guest_records(run, store.read("contact_outbox", schemas.CONTACT_OUTBOX) if store else None)
+
+    def attempt(store: RunStore) -> DataFrame:
         pending = store.begin(RUN_KIND, cfg.run_date)
-        store.write(pending, "contact_outbox", records)
+        store.write(pending, "contact_outbox", records(store))
         store.commit(pending, cfg.run_date, ["contact_outbox"])
         return spark.read.parquet(pending.table_path("contact_outbox"))
-    return records
+
+    store = RunStore(spark, runs_root) if runs_root else None
+    return records(store) if dry_run else commit_with_retries(store, attempt)

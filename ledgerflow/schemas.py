@@ -82,6 +82,27 @@ INVOICE_OUTBOX = T.StructType([
     T.StructField("items", T.ArrayType(ITEM)),
 ])
 
+# Flat invoice rows of a committed run, with the payer's names.
+INVOICES = T.StructType([
+    T.StructField("inv_number", T.StringType()),
+    T.StructField("invoice_date", T.DateType()),
+    T.StructField("contact_id", T.LongType()),
+    T.StructField("first_name", T.StringType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("payment_information", T.StringType()),
+    T.StructField("total_price", T.DecimalType(28, 2)),
+    T.StructField("item_count", T.IntegerType()),
+])
+
+# The club's log of earlier runs, and what those runs wrote.
+BILLING_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("committed_at", T.TimestampNTZType()),
+])
+RUN_INVOICES = T.StructType([T.StructField("run_id", T.LongType()), *INVOICES.fields])
+
 CONTACT_OUTBOX = T.StructType(
     [T.StructField(c, T.StringType()) for c in (
         "first_name", "family_name", "primary_email", "private_email", "salutation",
@@ -97,6 +118,12 @@ CONTACT_OUTBOX = T.StructType(
     ]
 )
 
+# Guest records as earlier onboarding runs of the log wrote them.
+RUN_CONTACTS = T.StructType([T.StructField("run_id", T.LongType())] + [T.StructField(c, T.StringType()) for c in (
+    "first_name", "family_name", "zip", "primary_email", "salutation", "street", "city", "mobile_phone",
+    "private_phone", "iban", "bic", "sepa_mandate",
+)] + [T.StructField("method_of_payment", T.IntegerType()), T.StructField("groups", T.ArrayType(T.StringType()))])
+
 REJECTS = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("reason", T.StringType()),

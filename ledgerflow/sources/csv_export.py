@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import config, schemas
-from ledgerflow.sources.exports import CSV_OPTIONS
+from ledgerflow.sources.csv_folder import read_csv_folder
 
 # A character outside ISO-8859-1 (code points above U+00FF).
 NON_LATIN1 = r"[^\x{0}-\x{FF}]"
@@ -55,5 +55,4 @@ def write_drink_ledger_csv(ledger: DataFrame, path: str, headers: dict | None =
 
 def read_drink_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read such a file back as text, English column names."""
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    return raw.select([F.col(f"`{c}`").alias(config.DRINK_HEADERS.get(c, c)) for c in raw.columns])
+    return read_csv_folder(spark, path, schemas.DRINK_COLUMNS, config.DRINK_HEADERS).select(*schemas.DRINK_COLUMNS)

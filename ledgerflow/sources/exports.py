@@ -1,9 +1,9 @@
 """Readers for the booking system's exports and the accounting snapshots.
 
 Exports arrive either as Parquet or as the booking system's own CSV files
-(German header, ``;`` separator, ISO-8859-1).  Both are read as text and
-selected **by column name**, never by position, so a reordered export still
-lands in the right columns.  Columns the job does not know are passed through
+(German header, ``;`` separator, ISO-8859-1; see :mod:`csv_folder`).  Both are
+read as text and selected **by column name**, never by position, so a reordered
+export still lands in the right columns.  Columns the job does not know are passed through
 as text.  Snapshots of the accounting service are read with declared schemas.
 """
 
@@ -14,25 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ledgerflow import config, schemas
-
-# Options of the booking system's CSV files.  Spark refuses the alias
-# "latin1", so the canonical charset name is used; doubled quotes escape a
-# quote; white space is data and must never be trimmed.
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ";",
-    "encoding": "ISO-8859-1",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "FAILFAST",
-    # Refuse a file whose header differs from the first one's instead of binding
-    # its columns by position.
-    "enforceSchema": "false",
-}
-
+from ledgerflow.sources.csv_folder import read_csv_folder
 
 class MissingInputError(FileNotFoundError):
     """An input table that the run needs does not exist."""
@@ -59,11 +41,7 @@ def read_text_table(
     """
     try:
         if _is_csv(path, fmt):
-            raw = spark.read.options(**CSV_OPTIONS).csv(path)
-            if headers:
-                raw = raw.select(
-                    [F.col(f"`{c}`").alias(headers.get(c, c)) for c in raw.columns]
-                )
+            raw = read_csv_folder(spark, path, columns, headers or {})
         else:
             raw = spark.read.parquet(path)
     except AnalysisException as exc:
@@ -75,7 +53,7 @@ def read_text_table(
         raise ValueError(f"{path} lacks the columns {missing}")
     extra = [c for c in raw.columns if c not in columns]
     return raw.select(
-        [F.col(c).cast("string").alias(c) for c in list(columns) + extra]
+        [F.col(f"`{c}`").cast("string").alias(c) for c in list(columns) + extra]
     )
 
 

@@ -1,25 +1,39 @@
 """Committed runs: the only state kept between billing runs.
 
 No transactional table format is assumed.  A run writes its tables (invoice
-outbox, ledger rows, rejects, contact outbox) into a folder of its own,
-``<root>/<kind>/<run id>/<table>``, and only then writes a commit record,
-``<root>/_commits/<run id>``.  Readers see only runs with a commit record, so a
-run that stops before its commit leaves nothing visible, and its retry sees
-the same state and issues the same numbers.  One writer at a time is assumed.
+outbox, rejects, contact outbox) into a folder of its own,
+``<root>/<kind>/<run id>/<table>``, and the rows it billed into the ledgers,
+``<root>/ledger/<name>/run_id=<run id>/month=<month>``.  Only then does it write
+a commit record, ``<root>/_commits/<position>.json``.  Readers see only runs with
+a commit record, so a run that stops before its commit leaves nothing visible,
+and its retry sees the same state and issues the same numbers.
+
+Several runs may work at once.  A :class:`RunStore` reads the commit records
+once and acts on that state; its commit takes the next position after the last
+record it saw, and a position can be taken only once.  Of two runs that started
+from the same state the second one to commit therefore gets a
+:class:`CommitConflict` and has to compute its tables again from the new state
+(see :func:`commit_with_retries`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = T.StructType([
+    T.StructField("position", T.LongType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("kind", T.StringType()),
     T.StructField("run_date", T.DateType()),
@@ -27,6 +41,12 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("tables", T.ArrayType(T.StringType())),
 ])
 
+Result = TypeVar("Result")
+
+
+class CommitConflict(RuntimeError):
+    """Another run committed since this one read the state it builds on."""
+
 
 @dataclass(frozen=True)
 class PendingRun:
@@ -38,19 +58,43 @@ class PendingRun:
         return f"{self.path}/{table}"
 
 
+def create_once(spark: SparkSession, path: str, draft: str, text: str) -> bool:
+    """Write ``text`` to ``path`` in one step; False if ``path`` exists already.
+
+    The text goes to ``draft`` first, a new file, which then takes the name
+    ``path``.  That step is atomic and never replaces a file: by a hard link on a
+    local or mounted disk, elsewhere by the store's rename, so the store must have
+    an atomic one (HDFS and hierarchical object stores do).
+    """
+    jvm = spark._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    out = fs.create(source, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.getUri().getScheme() != "file":
+        return fs.rename(source, target)
+    try:
+        os.link(source.toUri().getPath(), target.toUri().getPath())
+    except FileExistsError:
+        return False
+    return True
+
+
 class RunStore:
-    """Folder of committed runs under ``root`` (any Hadoop-compatible path)."""
+    """Folder of committed runs under ``root`` (any Hadoop-compatible path), in
+    the state of the first look at it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def commits(self) -> DataFrame:
-        """One row per committed run (empty when there is none)."""
+        """One row per committed run (empty when there is none), as of now."""
         try:
             return (
                 self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
                 .option("mode", "FAILFAST")
                 .json(f"{self.root}/_commits")
             )
@@ -59,25 +103,57 @@ class RunStore:
                 raise  # only a missing folder means that no run was committed
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed_paths(self, table: str, kinds=None) -> list[str]:
-        """Paths of ``table`` in every committed run of the given kinds.
+    @cached_property
+    def seen(self) -> list[Row]:
+        """The commit records this store acts on, in order: one small row per run."""
+        return sorted(self.commits().collect(), key=lambda c: c["position"])
 
-        One row per run reaches the driver, never the data itself.
-        """
-        c = self.commits()
-        if kinds:
-            c = c.where(F.col("kind").isin(list(kinds)))
-        rows = c.where(F.array_contains("tables", table)).select("run_id", "kind").collect()
-        return [f"{self.root}/{r['kind']}/{r['run_id']}/{table}" for r in sorted(rows)]
+    def latest(self) -> RunStore:
+        """The same folder in its present state."""
+        return RunStore(self.spark, self.root)
+
+    def committed(self, table: str, kinds=None) -> list[Row]:
+        """Commit records of runs that wrote ``table``, of the given kinds."""
+        return [c for c in self.seen if table in c["tables"] and (not kinds or c["kind"] in kinds)]
 
     def read(self, table: str, schema: T.StructType, kinds=None) -> DataFrame:
         """Union of ``table`` over committed runs, with a declared schema."""
-        paths = self.committed_paths(table, kinds)
+        paths = [f"{self.root}/{c['kind']}/{c['run_id']}/{table}" for c in self.committed(table, kinds)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(*paths)
         return df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def read_by_run(self, table: str, schema: T.StructType) -> DataFrame:
+        """``table`` of all committed runs with each run's ``run_id`` (minus its
+        position in the folder: ids of the service's own log are positive), kind,
+        run_date and committed_at."""
+        runs = self.committed(table)
+        about = self.spark.createDataFrame(
+            [(c["run_id"], -c["position"], c["kind"], c["run_date"], c["committed_at"].replace(tzinfo=None)) for c in runs],
+            "folder string, run_id long, kind string, run_date date, committed_at timestamp_ntz",
+        )
+        if not runs:
+            rows = self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("folder", T.StringType())]))
+        else:
+            paths = [f"{self.root}/{c['kind']}/{c['run_id']}/{table}" for c in runs]
+            folder = F.regexp_extract(F.col("_metadata.file_path"), f"([^/]+)/{table}/[^/]+$", 1)
+            rows = self.spark.read.schema(schema).parquet(*paths).select("*", folder.alias("folder"))
+        return rows.join(about, "folder").drop("folder")
+
+    def read_ledger(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """The typed rows that committed runs added to a ledger, with the ``month``
+        they are stored by; None if there are none.
+
+        A filter on ``month`` makes Spark list and read those months only.
+        """
+        runs = [c["run_id"] for c in self.committed(f"ledger/{name}")]
+        if not runs:
+            return None
+        stored = T.StructType([*schema.fields, T.StructField("run_id", T.StringType()), T.StructField("month", T.DateType())])
+        rows = self.spark.read.schema(stored).parquet(f"{self.root}/ledger/{name}")
+        return rows.where(F.col("run_id").isin(runs)).drop("run_id")
+
     def begin(self, kind: str, run_date: dt.date) -> PendingRun:
         """A fresh folder for a new run; nothing in it is visible yet."""
         run_id = f"{run_date.isoformat()}-{uuid.uuid4().hex}"
@@ -87,10 +163,35 @@ class RunStore:
         """Write one table of a pending run (Parquet, a new folder)."""
         df.write.mode("errorifexists").parquet(run.table_path(table))
 
+    def write_ledger(self, run: PendingRun, name: str, rows: DataFrame, day: str) -> None:
+        """Add a pending run's typed rows to a ledger, stored by the month of
+        ``day``; rows without a day are kept in a part of their own.  No earlier
+        row is read or written again."""
+        monthly = rows.withColumn("month", F.trunc(day, "month")).hint("rebalance", F.col("month"))
+        monthly.write.partitionBy("month").mode("errorifexists").parquet(f"{self.root}/ledger/{name}/run_id={run.run_id}")
+
     def commit(self, run: PendingRun, run_date: dt.date, tables) -> None:
-        """Make the run's tables visible in one step: the commit record."""
-        rec = self.spark.createDataFrame(
-            [(run.run_id, run.kind, run_date, dt.datetime.now(dt.timezone.utc), list(tables))],
-            COMMIT_SCHEMA,
-        )
-        rec.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{run.run_id}")
+        """Make the run's tables visible in one step: the commit record.
+
+        Raises :class:`CommitConflict` if another run committed since this store
+        looked at the folder; the run's tables then stay invisible.
+        """
+        position = self.seen[-1]["position"] + 1 if self.seen else 1
+        record = {
+            "position": position, "run_id": run.run_id, "kind": run.kind, "run_date": run_date.isoformat(),
+            "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds"), "tables": list(tables),
+        }
+        path = f"{self.root}/_commits/{position:09d}.json"
+        if not create_once(self.spark, path, f"{run.path}/commit.json", json.dumps(record)):
+            raise CommitConflict(f"another run took position {position} of {self.root}")
+
+
+def commit_with_retries(store: RunStore, attempt: Callable[[RunStore], Result], tries: int = 10) -> Result:
+    """``attempt(store)``, repeated on the folder's new state while other runs
+    commit first.  ``attempt`` reads, computes and commits one run."""
+    for _ in range(tries - 1):
+        try:
+            return attempt(store)
+        except CommitConflict:
+            store = store.latest()
+    return attempt(store)

@@ -120,7 +120,9 @@ def read_open_balances(spark: SparkSession, sink: str) -> DataFrame:
     """Current balance per payer: the row of the latest batch."""
     try:
         df = spark.read.parquet(sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise  # only a missing sink means that there are no balances yet
         return spark.createDataFrame([], OPEN_BALANCES)
     latest = df.groupBy(*PAYER).agg(
         F.max_by(F.struct(*BALANCE_COLUMNS), F.col("batch_id")).alias("b")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "drink_bookings", "billed_ledger", "court_bookings", "court_ledger", "roster",
-    "contacts", "contact_groups", "issued_invoices",
+    "contacts", "contact_groups", "issued_invoices", "billing_runs", "run_invoices", "run_contacts",
 )
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from ledgerflow.jobs import contacts, court, drinks, ledger, oracle
+from ledgerflow.jobs import combined, contacts, court, drinks, followup, ledger, oracle
 
 STATEMENTS = oracle.oracle_statements()
 
 
 def job(name):
-    for mod in (drinks, contacts, court, ledger):
+    for mod in (drinks, contacts, court, ledger, combined, followup):
         if hasattr(mod, name):
             return getattr(mod, name)
     return None
