@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bit_sliced, bpe, language, mixing, near_duplicates, nearest, repeats, secrets, token_files
+from ledgerflow.llm import bit_sliced, bpe, language, lexical, mixing, near_duplicates, nearest, pages, repeats, secrets, token_files
 from ledgerflow.llm.tables import read_table
 from ledgerflow.session import scratch_path
 
@@ -96,3 +96,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     document that names its group is the one to keep."""
     groups = near_duplicates.near_duplicates(read_table(spark, folder, "documents"), 2, 80)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and comments."""
+    found = read_table(spark, folder, "pages").select("page_id", "url", pages.main_text("html").alias("text"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item the 50 documents that rank highest for its words."""
+    found = lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 50)
+    return found.withColumnRenamed("query_id", "item_id")
