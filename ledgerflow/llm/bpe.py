@@ -274,12 +274,17 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
-_ENCODERS: dict[str, Encoder] = {}
+_ENCODERS: dict[tuple[str, int], Encoder] = {}
 
 
 def _encoder(vocabulary: Vocabulary, remembered: int) -> Encoder:
-    """The worker's encoder for a vocabulary, which outlives a task."""
-    return _ENCODERS.get(vocabulary.digest) or _ENCODERS.setdefault(vocabulary.digest, Encoder(vocabulary, remembered))
+    """The worker's encoder for a vocabulary and memory limit, which outlives a
+    task.  A worker keeps one at a time."""
+    key = (vocabulary.digest, remembered)
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = Encoder(vocabulary, remembered)
+    return _ENCODERS[key]
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:

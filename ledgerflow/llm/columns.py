@@ -97,16 +97,17 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a text column: maximal runs of bytes that are no white space.
+    """The words of a text column: maximal runs of bytes that are no ``separators``,
+    by default no white space.
 
     ``starts`` and ``ends`` are byte positions in ``data``; row ``i`` holds the
     words ``first[i]`` to ``first[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, separators: bytes = SPACES):
         self.data, self.offsets = raw_bytes(texts)
         is_space = np.zeros(256, bool)
-        is_space[list(SPACES)] = True
+        is_space[list(separators)] = True
         inside = ~is_space[self.data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
@@ -122,8 +123,19 @@ class Words:
         self.first = np.searchsorted(self.starts, self.offsets)
 
     def hashes(self, fold_case: bool = False) -> np.ndarray:
-        """A hash for each word; with ``fold_case`` A-Z count as a-z."""
+        """A 64-bit hash for each word; with ``fold_case`` A-Z count as a-z.
+
+        Every byte is mixed with its place in the word before all are added up, so
+        long regular words differ like any others.
+        """
         symbols = _SYMBOLS.copy()
         if fold_case:
             symbols[65:91] = symbols[97:123]
-        return hash_ranges(symbols[self.data], self.starts, self.ends)
+        if not len(self.starts):
+            return np.zeros(0, np.uint64)
+        places = np.zeros(len(self.data), np.uint64)
+        places[self.starts] = self.starts
+        places = np.arange(len(self.data), dtype=np.uint64) - np.maximum.accumulate(places)
+        running = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(mix(symbols[self.data] + places * np.uint64(_BASE)), out=running[1:])
+        return mix(running[self.ends] - running[self.starts] + (self.ends - self.starts).astype(np.uint64))

@@ -40,9 +40,11 @@ class Profiles:
 
 
 def _letters(texts: pa.Array) -> list[str]:
-    """Lower-case texts whose runs of other characters became one blank."""
+    """Lower-case texts whose runs of other characters became one blank; empty for
+    texts without a letter.  Marks count only where there are letters."""
     lower = pc.utf8_lower(pc.fill_null(texts, ""))
-    return pc.replace_substring_regex(lower, r"[^\pL\pM]+", " ").to_pylist()
+    letters = pc.replace_substring_regex(lower, r"[^\pL\pM]+", " ")
+    return pc.if_else(pc.match_substring_regex(lower, r"\pL"), letters, "").to_pylist()
 
 
 def frequent_grams(letters: str, size: int | None = PROFILE_SIZE) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +153,7 @@ def has_letters(text: Column | str) -> Column:
     """Whether there is anything in a text to tell a language by; false for null."""
 
     def run(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(pc.fill_null(texts, ""), r"[\pL\pM]")
+        return pc.match_substring_regex(pc.fill_null(texts, ""), r"\pL")
 
     return F.arrow_udf(run, "boolean")(text)
 

@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.tables import materialise
+from ledgerflow.llm.tables import in_fixed_order, materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 32  # documents that meet in one block, on average
@@ -183,9 +183,10 @@ def mix(documents: DataFrame, plan: DataFrame, doc_id: str = "doc_id", text: str
     rows = documents.select(
         F.struct(*[F.col(f"`{c}`") for c in names]).alias("document"),
         _key(F.col(doc_id), F.col(source), word_count(F.col(text))).alias("unit"),
+        in_fixed_order(documents).alias("order"),
     )
     # Join and numbering share the key, so that texts move once.
     taken = plan.where("copies > 0").select(_key(F.col("doc_id"), F.col("source"), F.col("size")).alias("unit"), "rows", "copies")
-    place = F.row_number().over(Window.partitionBy("unit").orderBy(F.lit(0)))
+    place = F.row_number().over(Window.partitionBy("unit").orderBy("order"))
     joined = rows.join(taken, "unit").withColumn("copies", _dealt(place)).where("copies > 0")
     return joined.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")

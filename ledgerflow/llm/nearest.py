@@ -28,6 +28,7 @@ PROBED = 0.75  # share of the lists that a query scans
 COLUMNS = 16  # of one block
 CAUTION = 2.1  # of the test: standard deviations a candidate may be off
 PART_ROWS = 1 << 14  # a longer list is scanned in parts
+QUERY_ROWS = 1 << 16  # more queries pass a list in groups
 FEW = 0.05  # share of candidates from which on they are followed one by one
 _SCANNED = 1024  # rows of a list, at most, between two updates of the queries' bounds
 _FOUND = "query_id long, vec_id long, score double"
@@ -44,7 +45,8 @@ class Lists:
     def fit(cls, sample: np.ndarray, count: int, rounds: int = 8) -> Lists:
         draw = np.random.default_rng(7)
         rotation, _ = np.linalg.qr(draw.standard_normal((sample.shape[1], sample.shape[1])))
-        centres = sample[draw.permutation(len(sample))[:count]].astype(np.float64)
+        different = np.unique(sample, axis=0)  # equal vectors would give equal centres, and empty lists
+        centres = different[draw.permutation(len(different))[:count]].astype(np.float64)
         for _ in range(rounds):
             nearest = cls(centres, rotation).nearest(sample)
             for i in range(len(centres)):
@@ -58,8 +60,13 @@ class Lists:
     def nearest(self, rows: np.ndarray) -> np.ndarray:
         return self._distances(rows).argmin(axis=1)
 
-    def probed(self, rows: np.ndarray, count: int) -> np.ndarray:
-        return np.argsort(self._distances(rows), axis=1, kind="stable")[:, :count]
+    def probed(self, rows: np.ndarray, count: int, sizes: np.ndarray, least: int) -> list[np.ndarray]:
+        """For each row the ``count`` nearest lists that are not empty, and as many
+        more as it takes to have ``least`` candidates."""
+        used = np.flatnonzero(sizes)
+        order = used[np.argsort(self._distances(rows)[:, used], axis=1, kind="stable")]
+        enough = (np.cumsum(sizes[order], axis=1) < least).sum(axis=1) + 1
+        return [near[: max(count, n)].astype(np.int32) for near, n in zip(order, enough, strict=True)]
 
 
 def _survivors(queries: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +126,8 @@ def scan(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.n
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 20, probed: float = PROBED) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query row the ``count`` other
-    rows with the largest inner products that the probed lists hold.
+    rows with the largest inner products that the probed lists hold; fewer only if
+    there are no more rows.
 
     Rows are (vec_id, embedding); see :func:`vectors.usable` for those left out,
     zero vectors among them.  Vectors must have one length.
@@ -131,7 +139,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 20, probe
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lists = Lists.fit(vectors.matrix(sample["embedding"]).astype(np.float64), max(1, int(total**0.5 / 4)))
-    shared, scanned = spark.sparkContext.broadcast(lists), math.ceil(len(lists.centres) * probed)
+    shared, scanned = spark.sparkContext.broadcast(lists), math.ceil(len(lists.centres) * probed) + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,14 +151,17 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 20, probe
     dealt = rows.select("vec_id", "embedding", is_query.alias("asks")).mapInArrow(deal, f"vec_id long, embedding {kind}, asks boolean, list int")
     dealt = materialise(dealt, "vector-lists")
     # One number for each list: into how many parts it is split.
-    sizes = {r["list"]: r["count"] for r in dealt.groupBy("list").count().collect()}
-    parts = F.array(*[F.lit(sizes.get(i, 0) // PART_ROWS + 1) for i in range(len(lists.centres))])
+    sizes = np.zeros(len(lists.centres), np.int64)
+    for r in dealt.groupBy("list").count().collect():
+        sizes[r["list"]] = r["count"]
+    parts = F.array(*[F.lit(int(n) // PART_ROWS + 1) for n in sizes])
+    groups = dealt.where("asks").count() // QUERY_ROWS + 1
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                near = shared.value.probed(vectors.matrix(pa.chunked_array([batch["embedding"]])).astype(np.float64), scanned)
-                probes = pa.array(list(near.astype(np.int32)), pa.list_(pa.int32()))
+                asking = vectors.matrix(pa.chunked_array([batch["embedding"]])).astype(np.float64)
+                probes = pa.array(shared.value.probed(asking, scanned, sizes, count + 1), pa.list_(pa.int32()))
                 yield pa.record_batch({"vec_id": batch["vec_id"], "embedding": batch["embedding"], "lists": probes})
 
     def part_count(list_: Column) -> Column:
@@ -159,7 +170,9 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 20, probe
     asked = dealt.where("asks").select("vec_id", "embedding").mapInArrow(probe, f"vec_id long, embedding {kind}, lists array<int>")
     asked = asked.withColumn("list", F.explode("lists")).drop("lists")
     asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), part_count(F.col("list")) - 1)))
+    asked = asked.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
     base = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), part_count(F.col("list"))).cast("int"))
+    base = base.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
 
     def search(base: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(base) or not len(queries):
@@ -173,4 +186,4 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 20, probe
             found.append((query_ids[at + hits[:, 0].astype(np.int64)], ids[hits[:, 1].astype(np.int64)], hits[:, 2]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    return vectors.best(vectors.meet(base.select("vec_id", "embedding", "list", "part"), asked, ["list", "part"], search, _FOUND), count)
+    return vectors.best(vectors.meet(base.select("vec_id", "embedding", "list", "part", "group"), asked, ["list", "part", "group"], search, _FOUND), count)

@@ -38,7 +38,11 @@ _KNOWN: dict[int, _Words] = {}
 
 
 class _Words:
-    """Ids of single words, encoded once and remembered by the words' 64-bit hashes."""
+    """Ids of single words, encoded once and remembered.
+
+    Hashes only tell the words of one slice of texts apart; what is remembered is
+    found by the word itself.
+    """
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,14 +50,14 @@ class _Words:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.type = id_type(self.tokenizer)
-        self.known: dict[int, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.plain: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and ``end_id``, as bytes."""
         words = Words(texts)
-        hashes, first, places = distinct(words.hashes())
-        ids = self._ids(hashes.tolist(), words, first)
+        _, first, places = distinct(words.hashes())
+        ids = self._ids(words, first)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.type.itemsize
         counts = sizes[places]
         ends = np.append(0, np.cumsum(counts))
@@ -64,25 +68,27 @@ class _Words:
         offsets = (self.type.itemsize * (stops + np.arange(len(stops)))).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(found)])
 
-    def _ids(self, hashes: list[int], words: Words, first: np.ndarray) -> list[bytes]:
-        """Ids of the words with these hashes, each of which stands at ``first``."""
+    def _ids(self, words: Words, first: np.ndarray) -> list[bytes]:
+        """Ids of the words that stand at ``first``."""
         if len(self.known) > REMEMBERED:  # what came first is frequent, the rest mostly occurs once
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))
             self.plain = dict(islice(self.plain.items(), REMEMBERED // 2))
-        new = [i for i, key in enumerate(hashes) if key not in self.known]
-        data, at = words.data.tobytes(), first[new]
+        data = words.data.tobytes()
+        keys = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
         others = []
-        for i, start, end in zip(new, words.starts[at].tolist(), words.ends[at].tolist(), strict=True):
-            word = data[start:end].decode()
+        for key in keys:
+            if key in self.known:
+                continue
+            word = key.decode()
             stem, mark = (word[:-1], word[-1]) if word[-1] in ".,;:!?" else (word, "")
             if stem.isalpha() and (stem.isascii() or max(stem) < _SIMPLE):
                 ids = self._plain(stem.lower())
-                self.known[hashes[i]] = ids + self._plain(mark) if mark else ids
+                self.known[key] = ids + self._plain(mark) if mark else ids
             else:
-                others.append((hashes[i], word))
+                others.append((key, word))
         for start in range(0, len(others), 2000):
             self._encode(others[start : start + 2000])
-        return [self.known[key] for key in hashes]
+        return [self.known[key] for key in keys]
 
     def _plain(self, word: str) -> bytes:
         """Lower-case letters or one mark: the model takes their bytes as they are."""
@@ -92,7 +98,7 @@ class _Words:
             ids = self.plain[word] = array(self.type.char, [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
         return ids
 
-    def _encode(self, words: list[tuple[int, str]]) -> None:
+    def _encode(self, words: list[tuple[bytes, str]]) -> None:
         """Encode many words in one call and keep the ids of each."""
         ends = np.cumsum([len(w) + 1 for _, w in words])
         coded = self.tokenizer.encode(" ".join(w for _, w in words), add_special_tokens=False)

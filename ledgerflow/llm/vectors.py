@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +27,12 @@ def usable(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embeddi
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A list column as a matrix; all rows must have the same length."""
+    """A list column as a matrix; rows of different lengths are an error."""
     rows = column.combine_chunks()
     if isinstance(rows, pa.ChunkedArray):
         rows = pa.concat_arrays(rows.chunks)
+    if len(pc.list_value_length(rows).unique()) > 1:
+        raise ValueError("all vectors must have the same length")
     values = rows.flatten().to_numpy(zero_copy_only=False)
     return values.reshape(len(rows), -1) if len(rows) else np.zeros((0, 0), np.float32)
 
