@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, language, mixing, near_duplicates, secrets
-from ledgerflow.llm.tables import materialise, read_table
+from ledgerflow.llm.tables import in_fixed_order, materialise, read_table, unused_name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,8 +22,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(language.has_letters("text"))
-    found = docs.withColumn("_found", language.check_labels("text", "lang", profiles)).where("_found is not null")
-    return found.withColumn("lang", F.col("_found")).select(*docs.columns)
+    name = unused_name(docs, "found")
+    found = docs.withColumn(name, language.check_labels("text", "lang", profiles)).where(F.col(name).isNotNull())
+    return found.withColumn("lang", F.col(name)).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,14 +33,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     groups = near_duplicates.near_duplicates(docs)
     spare = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept")).where("not kept")
     kept = docs.where("doc_id is not null").join(spare, "doc_id", "left_anti")
-    again = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.lit(0)))
-    once = kept.withColumn("_again", again).where("_again = 1").select(*docs.columns)
+    name = unused_name(docs, "copy")
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(in_fixed_order(kept)))
+    once = kept.withColumn(name, copy).where(F.col(name) == 1).select(*docs.columns)
     return once.unionByName(docs.where("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts; all documents stay."""
+    """Replace secrets in the texts; all documents stay.  ``n_chars`` follows the
+    text where documents have it."""
     clean = docs.withColumn("text", secrets.redact_secrets("text"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
