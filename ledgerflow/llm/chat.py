@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import raw_bytes
+from ledgerflow.llm.columns import SLICE_BYTES, raw_bytes
 
 LEARNED = "assistant"
 SPANS = "array<struct<start:int,end:int>>"
@@ -92,6 +92,18 @@ def assemble(turns: pa.Table) -> pa.RecordBatch:
     )
 
 
+def _assembled(turns: pa.Table) -> Iterator[pa.RecordBatch]:
+    """:func:`assemble` for as many whole conversations at a time as have about
+    :data:`SLICE_BYTES` of text, which bounds the memory of a task."""
+    first = np.append(np.flatnonzero(turns["place"].to_numpy() == 1), len(turns))
+    text = np.append(0, np.cumsum(pc.binary_length(turns["text"]).to_numpy(), dtype=np.int64))[first]
+    at = 0
+    while at < len(first) - 1:
+        stop = max(at + 1, int(np.searchsorted(text, text[at] + SLICE_BYTES, "right")) - 1)
+        yield assemble(turns.slice(first[at], first[stop] - first[at]))
+        at = stop
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """(conv_id, n_turns, formatted, learned) from (conv_id, turn, role, text) rows.
 
@@ -112,12 +124,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
             if len(starts):
                 held.append(batch.slice(0, starts[-1]))
                 if sum(map(len, held)):
-                    yield assemble(pa.Table.from_batches(held))
+                    yield from _assembled(pa.Table.from_batches(held))
                 held = []
                 batch = batch.slice(starts[-1])
             held.append(batch)
         if sum(map(len, held)):
-            yield assemble(pa.Table.from_batches(held))
+            yield from _assembled(pa.Table.from_batches(held))
 
     return rows.select("conv_id", "role", "text", "place").mapInArrow(run, f"conv_id long, n_turns long, formatted string, learned {SPANS}")
 
