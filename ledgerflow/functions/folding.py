@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_names(s: pd.Series) -> pd.Series:
     """Trim outer white space, put in NFC form, lower-case with Unicode rules."""
     return s.str.strip().str.normalize("NFC").str.lower()

@@ -15,7 +15,7 @@ CONTACT_COLUMNS = [f.name for f in schemas.CONTACTS.fields]
 
 
 def _run(spark: SparkSession, tables_dir: str) -> DrinksBilling:
-    return DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir))
+    return DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir), amounts=False)
 
 
 def exclude_company_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def billable_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payers without any contact under their names and postcode."""
     r = _run(spark, tables_dir)
-    return matching.unmatched(r.payer_totals.select(*schemas.PAYER), r.roster, r.contacts)
+    return matching.unmatched(r.match.payers, r.roster, r.contacts)
 
 
 def ambiguous_payer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from ledgerflow.sources.tables import InputTables
 COURT_OUT = ingest.COURT_TYPED
 
 
-def _run(spark: SparkSession, tables_dir: str) -> GuestPlayBilling:
-    return GuestPlayBilling.from_tables(spark, InputTables.in_folder(tables_dir))
+def _run(spark: SparkSession, tables_dir: str, **choices: bool) -> GuestPlayBilling:
+    return GuestPlayBilling.from_tables(spark, InputTables.in_folder(tables_dir), **choices)
 
 
 def court_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def preview_guest_play(spark: SparkSession, tables_dir: str) -> DataFrame:
 def guest_play_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row of the guest-fee run: invoices, items, invoiced and
     open amount, rejected payers and rows, first and last number."""
-    return _run(spark, tables_dir).summary
+    return _run(spark, tables_dir, reuse_outcomes=True).summary
 
 
 def repeated_court_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ DRINK_OUT = ingest.DRINK_TYPED
 
 
 def billing(spark: SparkSession, tables_dir: str, cfg: BillingConfig | None = None,
-            reuse_unbilled: bool = False) -> DrinksBilling:
-    return DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir), cfg, reuse_unbilled=reuse_unbilled)
+            **choices: bool) -> DrinksBilling:
+    return DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir), cfg, **choices)
 
 
 def ingest_drink_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def double_billing_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trace_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of every export row, and on which new invoice it stands."""
-    return billing(spark, tables_dir).traced
+    return billing(spark, tables_dir, reuse_outcomes=True, amounts=False).traced
 
 
 def ledger_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def billing_ledger_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unreadable unpaid rows and payers left out, with stage and reason."""
-    return billing(spark, tables_dir).rejects
+    return billing(spark, tables_dir, amounts=False).rejects
 
 
 def preview_billing_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def append_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def billing_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row of the run."""
-    return billing(spark, tables_dir).summary
+    return billing(spark, tables_dir, reuse_outcomes=True).summary
 
 
 def number_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:

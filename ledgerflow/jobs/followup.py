@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow import schemas
 from ledgerflow.operators import followup, members
 from ledgerflow.plans.drinks import DrinksBilling
+from ledgerflow.plans.migration import MemberMigration
 from ledgerflow.sources import exports
 from ledgerflow.sources.runs import RunStore
 from ledgerflow.sources.tables import InputTables
@@ -55,3 +56,8 @@ def compare_member_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster against the contacts, name by name."""
     run = DrinksBilling.from_tables(spark, InputTables.in_folder(tables_dir))
     return members.compare(run.roster, run.match.person_contacts)
+
+
+def migrate_member_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contacts to create and to update so that they agree with the roster."""
+    return MemberMigration.from_tables(spark, InputTables.in_folder(tables_dir)).changes

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.session import materialise
 
 # A number of any year: four digits, a dash, digits.
 NUMBER_PATTERN = r"^(\d{4})-(\d+)"
@@ -67,22 +68,14 @@ def rank_in_order(df: DataFrame, order=schemas.PAYER, partitions: int | None = N
     """Add ``rank`` (bigint, from 1) in ``order``, gapless, without moving all
     rows to one task.
 
-    The range-partitioned input is checkpointed to the shared checkpoint
-    folder, so the partition of each row is fixed before offsets are derived;
+    The range-partitioned input is written to the shared checkpoint folder, so
+    the partition of each row is fixed before offsets are derived;
     a retry after a lost executor reads the same partitions back.  The table of
     per-partition counts has one row per partition, so broadcasting it is
     bounded by the partition count, not by the data.
     """
-    from ledgerflow.session import checkpoint_root
-
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = (
-        df.repartitionByRange(n, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = materialise(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "name-ranges")
     counts = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

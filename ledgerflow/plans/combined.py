@@ -47,9 +47,9 @@ class CombinedBilling:
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: InputTables, cfg: BillingConfig | None = None,
                     store: RunStore | None = None, first_run: bool = False, onboard: bool = False,
-                    reuse_unbilled: bool = False) -> CombinedBilling:
+                    **choices: bool) -> CombinedBilling:
         return cls(
-            DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled),
+            DrinksBilling.from_tables(spark, tables, cfg, store, first_run, **choices),
             GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run),
             onboard,
             store.read("contact_outbox", schemas.CONTACT_OUTBOX) if store and onboard else None,
@@ -77,7 +77,7 @@ class CombinedBilling:
 
     @cached_property
     def match(self) -> PayerMatch:
-        return PayerMatch(self.totals.select(*PAYER), self.drinks.roster, self.drinks.contacts, self.drinks.groups)
+        return PayerMatch(self.totals.select(*PAYER), self.drinks.roster, self.drinks.contacts, self.drinks.groups, self.drinks.reuse_outcomes)
 
     @cached_property
     def new_guests(self) -> DataFrame:
@@ -165,7 +165,7 @@ def run_combined_billing(
     cfg = cfg or BillingConfig()
 
     def attempt(store: RunStore) -> dict:
-        run = CombinedBilling.from_tables(spark, tables, cfg, store, first_run, onboard, reuse_unbilled=True)
+        run = CombinedBilling.from_tables(spark, tables, cfg, store, first_run, onboard, reuse_unbilled=True, reuse_outcomes=True)
         pending = store.begin(RUN_KIND, cfg.run_date)
         written = {
             "outbox": run.outbox,

@@ -25,7 +25,7 @@ from ledgerflow import schemas
 from ledgerflow.config import BillingConfig
 from ledgerflow.operators import ingest, invoices, matching, numbering, reconcile, rollup
 from ledgerflow.plans.matching import PayerMatch
-from ledgerflow.session import checkpoint_root
+from ledgerflow.session import materialise
 from ledgerflow.sources import exports
 from ledgerflow.sources.runs import RunStore, commit_with_retries
 from ledgerflow.sources.tables import InputTables
@@ -102,11 +102,16 @@ class DrinksBilling:
     # Materialise the unbilled rows once (see :attr:`unbilled_rows`); worth it
     # when both the invoices and the billed ledger rows are produced.
     reuse_unbilled: bool = False
+    # Materialise the payers' match outcomes once; worth it when both the invoices
+    # and the rejects are produced.
+    reuse_outcomes: bool = False
+    # Whether amounts are needed; if not, payers are grouped without their days.
+    amounts: bool = True
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: InputTables, cfg: BillingConfig | None = None,
                     store: RunStore | None = None, first_run: bool = False,
-                    reuse_unbilled: bool = False) -> "DrinksBilling":
+                    **choices: bool) -> "DrinksBilling":
         cfg = cfg or BillingConfig()
         ledger = read_ledger(spark, tables.billed_ledger, first_run, exports.read_drink_export,
                              schemas.DRINK_COLUMNS, tables.fmt)
@@ -122,7 +127,7 @@ class DrinksBilling:
             contact_groups=exports.read_contact_groups(spark, tables.contact_groups),
             issued_raw=issued_with_committed(exports.read_issued_invoices(spark, tables.issued_invoices), store),
             cfg=cfg,
-            reuse_unbilled=reuse_unbilled,
+            **choices,
         )
 
     # -- intake -----------------------------------------------------------
@@ -156,16 +161,13 @@ class DrinksBilling:
         when ``reuse_unbilled`` is set.
 
         The day summaries and the ledger rows billed now both start from these
-        rows; without the checkpoint the export and the ledger are read, typed
+        rows; without that copy the export and the ledger are read, typed
         and shuffled for the anti join twice.  Once earlier runs exist, the
         unbilled rows are the small difference between two large tables, so
         writing them costs little.  A job that only needs the invoices skips
         the write.
         """
-        if not self.reuse_unbilled:
-            return self.unbilled
-        checkpoint_root(self.bookings_raw.sparkSession)
-        return self.unbilled.checkpoint(eager=True)
+        return materialise(self.unbilled, "unbilled-drinks") if self.reuse_unbilled else self.unbilled
 
     # -- roll-up ----------------------------------------------------------
     @cached_property
@@ -173,8 +175,7 @@ class DrinksBilling:
         """Payer-day summaries, materialised once in the shared checkpoint
         folder: totals, numbering, items and the outbox all read them, and
         they are far smaller than the rows they summarise."""
-        checkpoint_root(self.bookings_raw.sparkSession)
-        return rollup.day_summaries(self.unbilled_rows).checkpoint(eager=True)
+        return materialise(rollup.day_summaries(self.unbilled_rows), "payer-days")
 
     @cached_property
     def payer_totals(self) -> DataFrame:
@@ -191,8 +192,8 @@ class DrinksBilling:
 
     @cached_property
     def match(self) -> PayerMatch:
-        payers = self.payer_totals.select(*schemas.PAYER)
-        return PayerMatch(payers, self.roster, self.contacts, self.groups)
+        payers = self.payer_totals if self.amounts else self.unbilled_rows.select(*schemas.PAYER).distinct()
+        return PayerMatch(payers.select(*schemas.PAYER), self.roster, self.contacts, self.groups, self.reuse_outcomes)
 
     # -- numbering --------------------------------------------------------
     @cached_property
@@ -320,7 +321,7 @@ def run_drinks_billing(
     cfg = cfg or BillingConfig()
 
     def attempt(store: RunStore) -> dict:
-        run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True)
+        run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True, reuse_outcomes=True)
         if dry_run:
             return {"preview": run.preview.collect()}
         pending = store.begin(RUN_KIND, cfg.run_date)

@@ -20,7 +20,7 @@ from ledgerflow.config import BillingConfig
 from ledgerflow.operators import ingest, invoices, matching, numbering, reconcile, rollup
 from ledgerflow.plans.drinks import committed_ledger, issued_with_committed, read_ledger, with_months_of
 from ledgerflow.plans.matching import PayerMatch
-from ledgerflow.session import checkpoint_root
+from ledgerflow.session import materialise
 from ledgerflow.sources import exports
 from ledgerflow.sources.runs import RunStore, commit_with_retries
 from ledgerflow.sources.tables import InputTables
@@ -42,10 +42,13 @@ class GuestPlayBilling:
     cfg: BillingConfig
     # Typed rows that committed runs added to the ledger, with their month.
     ledger_committed: DataFrame | None = None
+    # See DrinksBilling.
+    reuse_outcomes: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: InputTables, cfg: BillingConfig | None = None,
-                    store: RunStore | None = None, first_run: bool = False) -> "GuestPlayBilling":
+                    store: RunStore | None = None, first_run: bool = False,
+                    reuse_outcomes: bool = False) -> "GuestPlayBilling":
         cfg = cfg or BillingConfig()
         ledger = read_ledger(spark, tables.court_ledger, first_run, exports.read_court_export,
                              schemas.COURT_COLUMNS, tables.fmt)
@@ -61,6 +64,7 @@ class GuestPlayBilling:
             contact_groups=exports.read_contact_groups(spark, tables.contact_groups),
             issued_raw=issued_with_committed(exports.read_issued_invoices(spark, tables.issued_invoices), store),
             cfg=cfg,
+            reuse_outcomes=reuse_outcomes,
         )
 
     @cached_property
@@ -83,10 +87,9 @@ class GuestPlayBilling:
     def unbilled(self) -> DataFrame:
         """Unbilled court bookings, materialised once in the shared checkpoint
         folder, since totals, items and the ledger rows all read them."""
-        checkpoint_root(self.bookings_raw.sparkSession)
         status = self.cfg.unpaid_status
         ledger = with_months_of(self.ledger, self.ledger_committed, reconcile.unpaid(self.valid, status), "play_date")
-        return reconcile.unbilled_court(self.valid, ledger, status).checkpoint(eager=True)
+        return materialise(reconcile.unbilled_court(self.valid, ledger, status), "unbilled-court")
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -101,7 +104,7 @@ class GuestPlayBilling:
     def match(self) -> PayerMatch:
         payers = self.totals.select(*schemas.PAYER)
         roster = matching.clean_roster(self.roster_raw)
-        return PayerMatch(payers, roster, self.contacts, self.groups)
+        return PayerMatch(payers, roster, self.contacts, self.groups, self.reuse_outcomes)
 
     @cached_property
     def high_water(self) -> DataFrame:
@@ -183,7 +186,7 @@ def run_guest_play_billing(
     cfg = cfg or BillingConfig()
 
     def attempt(store: RunStore) -> dict:
-        run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run)
+        run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run, reuse_outcomes=True)
         if dry_run:
             return {"preview": run.preview.collect()}
         pending = store.begin(RUN_KIND, cfg.run_date)

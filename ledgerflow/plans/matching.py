@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators import matching
+from ledgerflow.session import materialise
 
 
 @dataclass
@@ -24,6 +25,8 @@ class PayerMatch:
     roster: DataFrame
     contacts: DataFrame
     groups: matching.GroupIds
+    # Write the outcomes once, for several uses.
+    reuse: bool = False
 
     @cached_property
     def person_contacts(self) -> DataFrame:
@@ -40,7 +43,8 @@ class PayerMatch:
     @cached_property
     def outcomes(self) -> DataFrame:
         """Per payer: match_rows, outcome, contact_id, label, method_of_payment."""
-        return matching.match_outcomes(self.payers, self.roster, self.person_contacts)
+        outcomes = matching.match_outcomes(self.payers, self.roster, self.person_contacts)
+        return materialise(outcomes, "payer-outcomes") if self.reuse else outcomes
 
     @cached_property
     def ambiguous(self) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a billing job relies on: AQE re-plans joins and partition counts at
 # run time; UTC keeps the few time-zone-aware conversions neutral.
@@ -59,3 +59,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/ledgerflow-{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it back.
+
+    This cuts the lineage: what follows reads files that survive the loss of an
+    executor.  Unlike with a checkpoint, Spark knows the size when it plans joins,
+    and reads only the columns that are needed.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
