@@ -1,15 +1,16 @@
 """Remove long passages that occur more than once in a corpus.
 
-A passage repeats if a window of words starts at two places.  Only windows of one
-length matter, so they are compared by hashes of all their words, a 64-bit key and
-an independent 32-bit check; no suffix tree or other order of the suffixes is
-needed.  Keys are split into ranges of about :data:`RANGE_KEYS` keys, and equal
-windows meet in the same range.
-
-Documents are dealt to chunks by their content.  A chunk sends each of its keys
-once, however often it occurs there, so a passage that a third of all documents
-share costs a range one key per chunk.  The ranges answer with a bit per key, and
-each chunk cuts its own documents.
+Suffixes of the texts, as sequences of words, are grouped by a prefix, and each
+group grows a subtree of its own.  Not every suffix is needed: of each window of
+words the one whose first :data:`PREFIX` words hash lowest stands for the window,
+and equal windows choose alike.  A suffix whose prefix occurs once is dropped before
+any text moves.  The others take along the words around them.
+
+Sorted suffixes with the lengths of their common beginnings are the subtree: suffixes
+that agree in r words are below one node of depth r.  A node repeats further to the
+left where its suffixes also follow on equal words; both together give the repeats of
+a full window.  Groups hold about :data:`GROUP_SUFFIXES` suffixes.  A prefix with more
+is lengthened to the whole window, where suffixes need no subtree but only counting.
 """
 
 from __future__ import annotations
@@ -18,68 +19,142 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import Words, hash_ranges, mix, text_slices
+from ledgerflow.llm.columns import Words, hash_ranges, mix, raw_bytes, text_slices
+from ledgerflow.llm.tables import materialise
 
 WINDOW = 35
-CHUNK_BYTES = 3 << 20  # of text, on average
-RANGE_KEYS = 1 << 21
-
-
-def window_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The windows that end within their document, as positions of their first
-    words, and their keys and checks."""
-    hashes = words.hashes()
-    ends = np.repeat(words.first[1:], np.diff(words.first))  # of each word's document
-    at = np.flatnonzero(np.arange(len(hashes)) + window <= ends)
-    checks = hash_ranges(mix(hashes), at, at + window) >> np.uint64(32)
-    return at, hash_ranges(hashes, at, at + window), checks.astype(np.uint32)
-
-
-def _places(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which elements stand for the different windows, in order, how often each
-    window occurs, and for every element the place of its window."""
-    order = np.lexsort((checks, keys))
-    new = np.ones(len(keys), bool)
-    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
-    places = np.empty(len(keys), np.int64)
-    places[order] = np.cumsum(new) - 1
-    return order[new], np.bincount(places), places
-
-
-def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte by byte of their significance: the high
-    bytes are mostly zero and compress away."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+PREFIX = 8  # words
+GROUP_SUFFIXES = 1 << 15
+_ROW = ["row_a", "row_b"]  # two hashes of id and text; equal rows share them and their repeats
+_SUFFIX = "place int, lead int, start int, stop int, prefix long"
+
+
+def choose_suffixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The suffixes that stand for the windows of each text: the first word of their
+    first window, their own first word, the end of their last window, and a hash of
+    their prefix."""
+    hashes, size = words.hashes(), min(PREFIX, window)
+    ends = np.repeat(words.first[1:], np.diff(words.first))  # of each word's text
+    windows = np.flatnonzero(np.arange(len(hashes)) + window <= ends)
+    if not len(windows):
+        return windows, windows, windows, np.zeros(0, np.uint64)
+    at = np.arange(len(hashes) - size + 1)
+    keys = hash_ranges(hashes, at, at + size)
+    count = len(hashes) - window + 1
+    lowest, chosen = keys[:count].copy(), at[:count].copy()
+    for step in range(1, window - size + 1):
+        lower = keys[step : count + step] < lowest
+        lowest[lower] = keys[step : count + step][lower]
+        chosen[lower] = at[step : count + step][lower]
+    chosen = chosen[windows]
+    new = np.flatnonzero(np.diff(chosen, prepend=-1))
+    last = np.append(new[1:], len(chosen)) - 1
+    return windows[new], chosen[new], windows[last] + window, keys[chosen[new]]
+
+
+def _nodes(suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The subtree of ``suffixes`` (a row of words each, of which ``lengths`` count):
+    their order and how many words each has in common with the one before."""
+    order = np.lexsort(suffixes.T[::-1]) if suffixes.shape[1] else np.arange(len(suffixes))
+    differ = suffixes[order[1:]] != suffixes[order[:-1]]
+    common = np.where(differ.any(axis=1), differ.argmax(axis=1), suffixes.shape[1]) if suffixes.shape[1] else np.zeros(len(differ), np.int64)
+    return order, np.append(0, np.minimum(common, np.minimum(lengths[order[1:]], lengths[order[:-1]])))
+
+
+def _below(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix the number of the node of this depth that it is below."""
+    node = np.empty(len(order), np.int64)
+    node[order] = np.cumsum(common < depth)
+    return node
+
+
+def repeats_around(hashes: np.ndarray, first: np.ndarray, lead: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many words before and from each suffix on belong to repeated windows.
+
+    Suffix ``i`` starts ``lead[i]`` words into the words ``first[i]`` to ``first[i + 1]``.
+    """
+    start, after = first[:-1] + lead, np.diff(first) - lead
+    padded = np.append(hashes, np.uint64(0))
+
+    def around(steps: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        at = start[:, None] + steps
+        return padded[np.where(np.arange(len(steps)) < lengths[:, None], at, len(hashes))]
+
+    widest = window - min(PREFIX, window)
+    right = _nodes(around(np.arange(window), after), after)
+    left = _nodes(around(-1 - np.arange(widest), lead), lead)
+    before, onward = np.zeros(len(lead), np.int64), np.zeros(len(lead), np.int64)
+    for back in range(widest + 1):
+        able = np.flatnonzero((lead >= back) & (after >= window - back))
+        both = _below(*right, window - back)[able] * (len(lead) + 1) + _below(*left, back)[able]
+        _, place, counts = np.unique(both, return_inverse=True, return_counts=True)
+        again = able[counts[place] > 1]
+        before[again] = back
+        onward[again] = np.maximum(onward[again], window - back)
+    return before, onward
+
+
+def _passages(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The suffixes with the words around them, cut out of their texts."""
+    asked = suffixes.groupBy(*_ROW).agg(F.collect_set(F.struct("place", "lead", "start", "stop", "prefix")).alias("asked"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                data, offsets = raw_bytes(part["text"])
+                row, asked = pc.list_parent_indices(part["asked"]), pc.list_flatten(part["asked"])
+                begin = offsets[row.to_numpy()]
+                data = memoryview(np.ascontiguousarray(data))
+                spans = zip((begin + asked.field("start").to_numpy()).tolist(), (begin + asked.field("stop").to_numpy()).tolist(), strict=True)
+                columns = {name: part[name].take(row) for name in _ROW} | {name: asked.field(name) for name in ("place", "lead", "prefix")}
+                yield pa.record_batch(columns | {"passage": pa.array([data[a:b] for a, b in spans], pa.binary())})
 
+    return texts.join(asked, _ROW).mapInArrow(cut_out, "row_a long, row_b long, place int, lead int, prefix long, passage binary")
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
+def _in_subtrees(passages: DataFrame, groups: int, window: int) -> DataFrame:
+    """Repeated ranges of words (row, start, stop), found group by group."""
 
-def _chunk_keys(chunk: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, list[tuple[pa.RecordBatch, Words, np.ndarray]]]:
-    """Keys and checks of all windows of a chunk, and the parts they are from."""
-    parts, keys, checks = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
-    for batch in chunk.to_batches():
-        for part in text_slices(batch, "text"):
-            words = Words(part["text"])
-            at, own_keys, own_checks = window_keys(words, window)
-            parts.append((part, words, at))
-            keys.append(own_keys)
-            checks.append(own_checks)
-    return np.concatenate(keys), np.concatenate(checks), parts
+    def grow(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        words, lead = Words(group["passage"].chunk(0)), group["lead"].to_numpy().astype(np.int64)
+        before, onward = repeats_around(words.hashes(), words.first, lead, window)
+        found = np.flatnonzero(onward)
+        at = (group["place"].to_numpy() + lead)[found]
+        rows = {name: group[name].take(pa.array(found)) for name in _ROW}
+        return pa.table(rows | {"start": (at - before[found]).astype(np.int32), "stop": (at + onward[found]).astype(np.int32)})
 
+    dealt = passages.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(groups)))
+    return dealt.groupBy("group").applyInArrow(grow, "row_a long, row_b long, start int, stop int")
 
-def _prefixes(sent: int, sample: np.ndarray) -> np.ndarray:
-    """First keys of the ranges, from a sample of all keys."""
-    parts = -(-sent // RANGE_KEYS)
-    return np.unique(np.sort(sample)[np.arange(1, parts) * len(sample) // parts]) if parts > 1 and len(sample) else np.zeros(0, np.uint64)
 
+def _by_whole_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Repeated ranges of words (row, start, stop) around very frequent prefixes."""
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "passage"):
+                words = Words(part["passage"])
+                hashes, counts = words.hashes(), np.diff(words.first)
+                of = np.repeat(np.arange(len(part)), counts)
+                at = np.flatnonzero(np.arange(len(hashes)) + window <= words.first[1:][of])
+                of = of[at]
+                start = part["place"].to_numpy()[of] + at - words.first[of]
+                keys = {"key": hash_ranges(hashes, at, at + window).view(np.int64), "check": hash_ranges(mix(hashes), at, at + window).view(np.int64)}
+                yield pa.record_batch({name: part[name].take(pa.array(of)) for name in _ROW} | {"start": start.astype(np.int32)} | keys)
+
+    windows = passages.mapInArrow(lengthen, "row_a long, row_b long, start int, key long, check long")
+    again = windows.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return windows.join(again, ["key", "check"]).select(*_ROW, "start", (F.col("start") + window).alias("stop"))
+
+
+def remove_repeats(
+    documents: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text", group_suffixes: int = GROUP_SUFFIXES
+) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each document's words without those in
     a window of ``window`` words that also starts elsewhere, the same document
     included.  ``kept`` has them joined by single blanks.
@@ -87,83 +162,46 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, doc_id: str = "do
     All copies of a passage are removed, judged on the input.  Null and empty
     texts have no words; rows that repeat are documents of their own.
     """
-    rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = size // CHUNK_BYTES + 1
-    # Content decides the chunk, so a task that is run again finds the same rows.
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
-    # Bounds of the ranges only balance them; a few chunks are enough to place them.
-    sent = size // 6
-    bounds = np.zeros(0, np.uint64)
-    if sent > RANGE_KEYS:
-        bounds = _prefixes(sent, _sample(chunked.where(F.col("chunk") < 1 + chunks // 100), window))
-    shared = documents.sparkSession.sparkContext.broadcast(bounds)
-
-    def send(chunk: pa.Table) -> pa.Table:
-        keys, checks, _ = _chunk_keys(chunk, window)
-        first, counts, _ = _places(keys, checks)
-        keys, checks = keys[first], checks[first]
-        cuts = [0, *np.searchsorted(keys, shared.value), len(keys)]
-        spans = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-        return pa.table(
-            {
-                "chunk": pa.array([chunk["chunk"][0].as_py()] * len(spans), pa.int64()),
-                "key_range": pa.array([i for i, _ in spans], pa.int32()),
-                "keys": pa.array([_packed(keys[s]) for _, s in spans], pa.binary()),
-                "checks": pa.array([checks[s].tobytes() for _, s in spans], pa.binary()),
-                "again": pa.array([np.packbits(counts[s] > 1).tobytes() for _, s in spans], pa.binary()),
-            }
-        )
-
-    def compare(key_range: pa.Table) -> pa.Table:
-        sent = [_unpacked(k) for k in key_range["keys"].to_pylist()]
-        checks = np.frombuffer(b"".join(key_range["checks"].to_pylist()), np.uint32)
-        _, counts, places = _places(np.concatenate(sent), checks)
-        elsewhere = np.split(counts[places] > 1, np.cumsum([len(keys) for keys in sent])[:-1])
-        repeated = []
-        for found, again in zip(elsewhere, key_range["again"].to_pylist(), strict=True):
-            repeated.append(np.packbits(found | np.unpackbits(np.frombuffer(again, np.uint8), count=len(found)).astype(bool)).tobytes())
-        return pa.table({"chunk": key_range["chunk"], "key_range": key_range["key_range"], "n": pa.array(map(len, sent), pa.int32()), "repeated": pa.array(repeated, pa.binary())})
-
-    def cut(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, checks, parts = _chunk_keys(chunk, window)
-        answers = answers.sort_by("key_range")
-        bits = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for b, n in zip(answers["repeated"].to_pylist(), answers["n"].to_pylist(), strict=True)]
-        repeated = np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)[_places(keys, checks)[2]]
-        ends = np.cumsum([len(at) for _, _, at in parts])
-        out = [_kept(part, words, at[repeated[end - len(at) : end]], window) for (part, words, at), end in zip(parts, ends, strict=True)]
-        return pa.Table.from_batches(out, _kept_schema(chunk.schema.field("doc_id").type))
-
-    keys = chunked.groupBy("chunk").applyInArrow(send, "chunk long, key_range int, keys binary, checks binary, again binary")
-    answers = keys.groupBy("key_range").applyInArrow(compare, "chunk long, key_range int, n int, repeated binary")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_words long, n_removed long, kept string"
-    return chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(cut, schema)
-
-
-def _sample(chunked: DataFrame, window: int) -> np.ndarray:
-    """A bounded sample of keys, spread over the given chunks."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = texts.select(F.xxhash64("doc_id", "text").alias("row_a"), F.xxhash64("text", "doc_id", F.lit(1)).alias("row_b"), "doc_id", "text")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                _, keys, _ = window_keys(Words(part["text"]), window)
-                yield pa.record_batch({"key": keys[::101].view(np.int64)})
-
-    found = chunked.select("text").mapInArrow(draw, "key long").orderBy(F.xxhash64("key")).limit(200_000)
-    return found.toArrow()["key"].to_numpy().view(np.uint64)
-
+                words = Words(part["text"])
+                first, at, end, prefix = choose_suffixes(words, window)
+                of = np.searchsorted(words.first, first, "right") - 1
+                begin = words.offsets[of]
+                places = {"place": first - words.first[of], "lead": at - first, "start": words.starts[first] - begin, "stop": words.ends[end - 1] - begin}
+                columns = {name: part[name].take(pa.array(of)) for name in _ROW} | {name: p.astype(np.int32) for name, p in places.items()}
+                yield pa.record_batch(columns | {"prefix": prefix.view(np.int64)})
+
+    suffixes = materialise(texts.mapInArrow(find, f"row_a long, row_b long, {_SUFFIX}"), "suffixes")
+    often = suffixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = materialise(suffixes.join(often, "prefix"), "shared-suffixes")
+    groups = shared.count() // group_suffixes + 1
+    trees = _in_subtrees(_passages(texts, shared.where(F.col("n") <= group_suffixes)), groups, window)
+    counted = _by_whole_windows(_passages(texts, shared.where(F.col("n") > group_suffixes)), window)
+    repeated = trees.union(counted).groupBy(*_ROW).agg(F.collect_set(F.struct("start", "stop")).alias("repeated"))
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield _kept(part, Words(part["text"]))
 
-def _kept_schema(kind: pa.DataType) -> pa.Schema:
-    return pa.schema([("doc_id", kind), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
+    return texts.join(repeated, _ROW, "left").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 
-def _kept(part: pa.RecordBatch, words: Words, repeated: np.ndarray, window: int) -> pa.RecordBatch:
-    """The documents of a part without the words of the windows that start at ``repeated``."""
+def _kept(part: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+    """The texts of a part without their ``repeated`` ranges of words."""
     count = len(words.starts)
+    ranges = pc.list_flatten(part["repeated"])
+    begin = words.first[pc.list_parent_indices(part["repeated"]).to_numpy()]
     covered = np.zeros(count + 1, np.int64)
-    np.add.at(covered, repeated, 1)
-    np.add.at(covered, repeated + window, -1)
+    np.add.at(covered, begin + ranges.field("start").to_numpy(), 1)
+    np.add.at(covered, begin + ranges.field("stop").to_numpy(), -1)
     keep = np.cumsum(covered)[:count] == 0
     n_kept = np.append(0, np.cumsum(keep))[words.first]
     # Copy each kept word with one byte after it, then turn those bytes into blanks.
@@ -178,4 +216,4 @@ def _kept(part: pa.RecordBatch, words: Words, repeated: np.ndarray, window: int)
     offsets = at - np.searchsorted(drop, at)
     kept = pa.Array.from_buffers(pa.string(), len(part), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(out)])
     n_words = np.diff(words.first)
-    return pa.record_batch([part["doc_id"], n_words, n_words - np.diff(n_kept), kept], _kept_schema(part.schema.field("doc_id").type))
+    return pa.record_batch({"doc_id": part["doc_id"], "n_words": n_words, "n_removed": n_words - np.diff(n_kept), "kept": kept})
