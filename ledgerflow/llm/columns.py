@@ -25,6 +25,12 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _SYMBOLS = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 64, 256, dtype=np.uint64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since Python workers live on."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # Arrow's memory and numpy's
+        pool.release_unused()
+
+
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Row slices of a batch whose ``column`` holds about ``limit`` bytes each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -35,8 +41,7 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         stop = max(start + 1, int(np.searchsorted(total, done + limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):  # Arrow's memory and numpy's
-        pool.release_unused()  # workers live on, so freed memory goes back
+    release_memory()
 
 
 def in_slices(run: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:

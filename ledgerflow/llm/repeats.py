@@ -23,12 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import Words, hash_ranges, mix, raw_bytes, text_slices
+from ledgerflow.llm.columns import Words, hash_ranges, mix, raw_bytes, release_memory, text_slices
 from ledgerflow.llm.tables import materialise
 
 WINDOW = 35
 PREFIX = 8  # words
-GROUP_SUFFIXES = 1 << 15
+GROUP_SUFFIXES = 1 << 13
 _ROW = ["row_a", "row_b"]  # two hashes of id and text; equal rows share them and their repeats
 _SUFFIX = "place int, lead int, start int, stop int, prefix long"
 
@@ -44,13 +44,14 @@ def choose_suffixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray,
         return windows, windows, windows, np.zeros(0, np.uint64)
     at = np.arange(len(hashes) - size + 1)
     keys = hash_ranges(hashes, at, at + size)
-    count = len(hashes) - window + 1
-    lowest, chosen = keys[:count].copy(), at[:count].copy()
-    for step in range(1, window - size + 1):
-        lower = keys[step : count + step] < lowest
-        lowest[lower] = keys[step : count + step][lower]
-        chosen[lower] = at[step : count + step][lower]
-    chosen = chosen[windows]
+    # The lowest hash of each window's prefixes, the first of equal ones.
+    lowest, step, width = keys >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64), 1, window - size + 1
+    while 2 * step <= width:
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        step *= 2
+    if step < width:
+        lowest = np.minimum(lowest[: step - width], lowest[width - step :])
+    chosen = (lowest[windows] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.diff(chosen, prepend=-1))
     last = np.append(new[1:], len(chosen)) - 1
     return windows[new], chosen[new], windows[last] + window, keys[chosen[new]]
@@ -126,6 +127,7 @@ def _in_subtrees(passages: DataFrame, groups: int, window: int) -> DataFrame:
         found = np.flatnonzero(onward)
         at = (group["place"].to_numpy() + lead)[found]
         rows = {name: group[name].take(pa.array(found)) for name in _ROW}
+        release_memory()
         return pa.table(rows | {"start": (at - before[found]).astype(np.int32), "stop": (at + onward[found]).astype(np.int32)})
 
     dealt = passages.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(groups)))
