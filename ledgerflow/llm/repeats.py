@@ -23,12 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.columns import Words, hash_ranges, mix, raw_bytes, release_memory, text_slices
+from ledgerflow.llm.columns import Words, hash_ranges, mix, raw_bytes, text_slices
 from ledgerflow.llm.tables import materialise
 
 WINDOW = 35
 PREFIX = 8  # words
 GROUP_SUFFIXES = 1 << 13
+_SLICE = 1 << 19  # bytes of text that a task handles at once
 _ROW = ["row_a", "row_b"]  # two hashes of id and text; equal rows share them and their repeats
 _SUFFIX = "place int, lead int, start int, stop int, prefix long"
 
@@ -105,7 +106,7 @@ def _passages(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 data, offsets = raw_bytes(part["text"])
                 row, asked = pc.list_parent_indices(part["asked"]), pc.list_flatten(part["asked"])
                 begin = offsets[row.to_numpy()]
@@ -121,13 +122,16 @@ def _in_subtrees(passages: DataFrame, groups: int, window: int) -> DataFrame:
     """Repeated ranges of words (row, start, stop), found group by group."""
 
     def grow(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        words, lead = Words(group["passage"].chunk(0)), group["lead"].to_numpy().astype(np.int64)
-        before, onward = repeats_around(words.hashes(), words.first, lead, window)
+        hashes, counts, lead = [], [0], group["lead"].to_numpy().astype(np.int64)
+        for batch in group.to_batches():
+            for part in text_slices(batch, "passage", _SLICE):
+                words = Words(part["passage"])
+                hashes.append(words.hashes())
+                counts.extend(np.diff(words.first))
+        before, onward = repeats_around(np.concatenate(hashes), np.cumsum(counts), lead, window)
         found = np.flatnonzero(onward)
         at = (group["place"].to_numpy() + lead)[found]
         rows = {name: group[name].take(pa.array(found)) for name in _ROW}
-        release_memory()
         return pa.table(rows | {"start": (at - before[found]).astype(np.int32), "stop": (at + onward[found]).astype(np.int32)})
 
     dealt = passages.withColumn("group", F.pmod(F.xxhash64("prefix"), F.lit(groups)))
@@ -139,7 +143,7 @@ def _by_whole_windows(passages: DataFrame, window: int) -> DataFrame:
 
     def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "passage"):
+            for part in text_slices(batch, "passage", _SLICE):
                 words = Words(part["passage"])
                 hashes, counts = words.hashes(), np.diff(words.first)
                 of = np.repeat(np.arange(len(part)), counts)
@@ -169,7 +173,7 @@ def remove_repeats(
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 words = Words(part["text"])
                 first, at, end, prefix = choose_suffixes(words, window)
                 of = np.searchsorted(words.first, first, "right") - 1
@@ -190,7 +194,7 @@ def remove_repeats(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", _SLICE):
                 yield _kept(part, Words(part["text"]))
 
     return texts.join(repeated, _ROW, "left").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")
