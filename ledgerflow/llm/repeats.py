@@ -100,6 +100,12 @@ def repeats_around(hashes: np.ndarray, first: np.ndarray, lead: np.ndarray, wind
     return before, onward
 
 
+def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of ``data`` one after the other, and where each ends."""
+    ends = np.cumsum(sizes)
+    return data[np.repeat(starts - (ends - sizes), sizes) + np.arange(sizes.sum())], ends
+
+
 def _passages(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """The suffixes with the words around them, cut out of their texts."""
     asked = suffixes.groupBy(*_ROW).agg(F.collect_set(F.struct("place", "lead", "start", "stop", "prefix")).alias("asked"))
@@ -109,11 +115,11 @@ def _passages(texts: DataFrame, suffixes: DataFrame) -> DataFrame:
             for part in text_slices(batch, "text", _SLICE):
                 data, offsets = raw_bytes(part["text"])
                 row, asked = pc.list_parent_indices(part["asked"]), pc.list_flatten(part["asked"])
-                begin = offsets[row.to_numpy()]
-                data = memoryview(np.ascontiguousarray(data))
-                spans = zip((begin + asked.field("start").to_numpy()).tolist(), (begin + asked.field("stop").to_numpy()).tolist(), strict=True)
+                start, stop = (offsets[row.to_numpy()] + asked.field(name).to_numpy() for name in ("start", "stop"))
+                out, ends = _pieces(data, start, stop - start)
+                passages = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(out)]
                 columns = {name: part[name].take(row) for name in _ROW} | {name: asked.field(name) for name in ("place", "lead", "prefix")}
-                yield pa.record_batch(columns | {"passage": pa.array([data[a:b] for a, b in spans], pa.binary())})
+                yield pa.record_batch(columns | {"passage": pa.Array.from_buffers(pa.binary(), len(row), passages)})
 
     return texts.join(asked, _ROW).mapInArrow(cut_out, "row_a long, row_b long, place int, lead int, prefix long, passage binary")
 
@@ -212,9 +218,7 @@ def _kept(part: pa.RecordBatch, words: Words) -> pa.RecordBatch:
     n_kept = np.append(0, np.cumsum(keep))[words.first]
     # Copy each kept word with one byte after it, then turn those bytes into blanks.
     starts, sizes = words.starts[keep], (words.ends - words.starts)[keep] + 1
-    ends = np.cumsum(sizes)
-    data = np.append(words.data, np.uint8(32))
-    out = data[np.repeat(starts - (ends - sizes), sizes) + np.arange(sizes.sum())]
+    out, ends = _pieces(np.append(words.data, np.uint8(32)), starts, sizes)
     out[ends - 1] = 32
     at = np.append(0, ends)[n_kept]
     drop = np.unique(at[1:][np.diff(at) > 0]) - 1  # the blank after a document's last word
