@@ -161,7 +161,7 @@ def _by_whole_windows(passages: DataFrame, window: int) -> DataFrame:
 
     windows = passages.mapInArrow(lengthen, "row_a long, row_b long, start int, key long, check long")
     again = windows.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(again, ["key", "check"]).select(*_ROW, "start", (F.col("start") + window).alias("stop"))
+    return windows.join(again, ["key", "check"], "left_semi").select(*_ROW, "start", (F.col("start") + window).alias("stop"))
 
 
 def remove_repeats(
