@@ -15,8 +15,10 @@ payer with a huge share of all rows costs one aggregate row per day.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +29,15 @@ from ledgerflow.operators import ingest, invoices, matching, numbering, reconcil
 from ledgerflow.plans.matching import PayerMatch
 from ledgerflow.session import materialise
 from ledgerflow.sources import exports
-from ledgerflow.sources.runs import RunStore, commit_with_retries
+from ledgerflow.sources.runs import RunStore, commit_numbered, commit_with_retries
 from ledgerflow.sources.tables import InputTables
 
 RUN_KIND = "drinks"
 LEDGER = "drinks"  # of the run folder
+# What a run derives from the invoices issued so far.
+FROM_ISSUED = ("issued", "sequences", "high_water", "numbered", "invoices", "items", "outbox", "ledger_delta", "traced", "summary")
+
+Billing = TypeVar("Billing")
 
 
 def issued_with_committed(issued: DataFrame, store: RunStore | None) -> DataFrame:
@@ -49,6 +55,16 @@ def issued_with_committed(issued: DataFrame, store: RunStore | None) -> DataFram
     return issued.unionByName(new)
 
 
+def numbered_after(run: Billing, issued: DataFrame) -> Billing:
+    """The same run, numbered after the invoices in ``issued``.  All that does not
+    depend on numbers is kept as it is, tables already materialised included."""
+    again = copy(run)
+    again.issued_raw = issued
+    for name in FROM_ISSUED:
+        vars(again).pop(name, None)
+    return again
+
+
 def read_ledger(spark: SparkSession, path: str | None, first_run: bool, reader, columns, fmt=None) -> DataFrame:
     """The ledger file at ``path`` (None: there is none, and the run folder holds
     the whole ledger); a missing ledger is an error unless this is declared the
@@ -316,18 +332,19 @@ def run_drinks_billing(
     rejects are written into a new run folder and committed together; the
     committed state of earlier runs (their invoices and ledger rows) is part of
     the input, so a rerun bills nothing twice.  If another run commits in the
-    meantime, this one is computed and numbered again.
+    meantime, this one is numbered again, and computed again as well if the other
+    one billed drinks.
     """
     cfg = cfg or BillingConfig()
+    issued = exports.read_issued_invoices(spark, tables.issued_invoices)
 
     def attempt(store: RunStore) -> dict:
         run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True, reuse_outcomes=True)
         if dry_run:
             return {"preview": run.preview.collect()}
         pending = store.begin(RUN_KIND, cfg.run_date)
+        ledger = f"ledger/{LEDGER}"
         written = {
-            "outbox": run.outbox,
-            "invoices": run.invoices.drop("seq"),
             "rejects": run.rejects,
             # Every export row, paid ones included, is in one of these two.
             "bookings": ingest.valid_drink_rows(run.typed),
@@ -335,8 +352,13 @@ def run_drinks_billing(
         }
         for table, rows in written.items():
             store.write(pending, table, rows)
-        store.write_ledger(pending, LEDGER, run.billed_by(run.numbered), "purchase_date")
-        store.commit(pending, cfg.run_date, [*written, f"ledger/{LEDGER}"])
+        store.write_ledger(pending, LEDGER, run.billed_by(run.match.billable), "purchase_date")
+
+        def numbered(state: RunStore) -> dict[str, DataFrame]:
+            last = run if state is store else numbered_after(run, issued_with_committed(issued, state))
+            return {"outbox": last.outbox, "invoices": last.invoices.drop("seq")}
+
+        commit_numbered(store, pending, cfg.run_date, [*written, ledger], [ledger], numbered)
         return {"run_id": pending.run_id, "path": pending.path}
 
     return commit_with_retries(runs_root if isinstance(runs_root, RunStore) else RunStore(spark, runs_root), attempt)

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.config import BillingConfig
 from ledgerflow.operators import ingest, invoices, matching, numbering, reconcile, rollup
-from ledgerflow.plans.drinks import committed_ledger, issued_with_committed, read_ledger, with_months_of
+from ledgerflow.plans.drinks import committed_ledger, issued_with_committed, numbered_after, read_ledger, with_months_of
 from ledgerflow.plans.matching import PayerMatch
 from ledgerflow.session import materialise
 from ledgerflow.sources import exports
-from ledgerflow.sources.runs import RunStore, commit_with_retries
+from ledgerflow.sources.runs import RunStore, commit_numbered, commit_with_retries
 from ledgerflow.sources.tables import InputTables
 
 RUN_KIND = "guest_play"
@@ -184,15 +184,15 @@ def run_guest_play_billing(
 ) -> dict:
     """Run the guest-fee billing end to end (see :func:`run_drinks_billing`)."""
     cfg = cfg or BillingConfig()
+    issued = exports.read_issued_invoices(spark, tables.issued_invoices)
 
     def attempt(store: RunStore) -> dict:
         run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run, reuse_outcomes=True)
         if dry_run:
             return {"preview": run.preview.collect()}
         pending = store.begin(RUN_KIND, cfg.run_date)
+        ledger = f"ledger/{LEDGER}"
         written = {
-            "outbox": run.outbox,
-            "invoices": run.invoices.drop("seq"),
             "rejects": run.rejects,
             # Every export row, paid ones included, is in one of these two.
             "bookings": ingest.valid_court_rows(run.typed),
@@ -200,8 +200,13 @@ def run_guest_play_billing(
         }
         for table, rows in written.items():
             store.write(pending, table, rows)
-        store.write_ledger(pending, LEDGER, run.billed_by(run.numbered), "play_date")
-        store.commit(pending, cfg.run_date, [*written, f"ledger/{LEDGER}"])
+        store.write_ledger(pending, LEDGER, run.billed_by(run.match.billable), "play_date")
+
+        def numbered(state: RunStore) -> dict[str, DataFrame]:
+            last = run if state is store else numbered_after(run, issued_with_committed(issued, state))
+            return {"outbox": last.outbox, "invoices": last.invoices.drop("seq")}
+
+        commit_numbered(store, pending, cfg.run_date, [*written, ledger], [ledger], numbered)
         return {"run_id": pending.run_id, "path": pending.path}
 
     return commit_with_retries(runs_root if isinstance(runs_root, RunStore) else RunStore(spark, runs_root), attempt)

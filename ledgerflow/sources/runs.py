@@ -12,8 +12,9 @@ Several runs may work at once.  A :class:`RunStore` reads the commit records
 once and acts on that state; its commit takes the next position after the last
 record it saw, and a position can be taken only once.  Of two runs that started
 from the same state the second one to commit therefore gets a
-:class:`CommitConflict` and has to compute its tables again from the new state
-(see :func:`commit_with_retries`).
+:class:`CommitConflict`.  If the other run only took invoice numbers, this one
+numbers again (see :func:`commit_numbered`); if it changed anything else this run
+has read, all tables are computed again (see :func:`commit_with_retries`).
 """
 
 from __future__ import annotations
@@ -159,9 +160,10 @@ class RunStore:
         run_id = f"{run_date.isoformat()}-{uuid.uuid4().hex}"
         return PendingRun(run_id=run_id, kind=kind, path=f"{self.root}/{kind}/{run_id}")
 
-    def write(self, run: PendingRun, table: str, df: DataFrame) -> None:
-        """Write one table of a pending run (Parquet, a new folder)."""
-        df.write.mode("errorifexists").parquet(run.table_path(table))
+    def write(self, run: PendingRun, table: str, df: DataFrame, again: bool = False) -> None:
+        """Write one table of a pending run (Parquet, a new folder).  With ``again``
+        it takes the place of the one this run wrote before a refused commit."""
+        df.write.mode("overwrite" if again else "errorifexists").parquet(run.table_path(table))
 
     def write_ledger(self, run: PendingRun, name: str, rows: DataFrame, day: str) -> None:
         """Add a pending run's typed rows to a ledger, stored by the month of
@@ -182,10 +184,32 @@ class RunStore:
             "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds"), "tables": list(tables),
         }
         path = f"{self.root}/_commits/{position:09d}.json"
-        if not create_once(self.spark, path, f"{run.path}/commit.json", json.dumps(record)):
+        if not create_once(self.spark, path, f"{run.path}/commit-{position}.json", json.dumps(record)):
             raise CommitConflict(f"another run took position {position} of {self.root}")
 
 
+def commit_numbered(store: RunStore, run: PendingRun, run_date: dt.date, tables, reads,
+                    numbered: Callable[[RunStore], dict[str, DataFrame]], tries: int = 10) -> None:
+    """Write the tables that hold invoice numbers and commit them with ``tables``,
+    which the run has written already.
+
+    ``numbered(store)`` gives those tables, numbered after all invoices the store
+    knows.  When other runs commit first, only these tables are made again.  If one
+    of the others added to a table in ``reads``, what is written already is out of
+    date too, and the :class:`CommitConflict` goes to the caller.
+    """
+    for left in reversed(range(tries)):
+        written = numbered(store)
+        for table, rows in written.items():
+            store.write(run, table, rows, again=left < tries - 1)
+        try:
+            return store.commit(run, run_date, [*written, *tables])
+        except CommitConflict:
+            known, store = len(store.seen), store.latest()
+            if not left or any(set(reads) & set(c["tables"]) for c in store.seen[known:]):
+                raise
+
+
 def commit_with_retries(store: RunStore, attempt: Callable[[RunStore], Result], tries: int = 10) -> Result:
     """``attempt(store)``, repeated on the folder's new state while other runs
     commit first.  ``attempt`` reads, computes and commits one run."""

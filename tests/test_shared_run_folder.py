@@ -73,6 +73,18 @@ def test_two_drinks_runs_at_once_bill_once(spark, tmp_root):
     assert RunStore(spark, runs).read("invoices", schemas.INVOICES).count() == 2
 
 
+def test_a_refused_run_is_numbered_again_but_not_computed_again(spark, tmp_root):
+    tables, runs = made_up_tables(spark, os.path.join(tmp_root, "in")), os.path.join(tmp_root, "runs")
+    early = RunStore(spark, runs)
+    assert not early.seen
+    run_guest_play_billing(spark, tables, runs, CFG)
+    done = run_drinks_billing(spark, tables, early, CFG)  # started before the other's commit
+    assert os.listdir(os.path.join(runs, "drinks")) == [done["run_id"]]
+    for table in ("outbox", "invoices"):
+        assert [r["inv_number"] for r in spark.read.parquet(f"{done['path']}/{table}").collect()] == ["2024-44"]
+    assert DrinksBilling.from_tables(spark, tables, CFG, RunStore(spark, runs)).invoices.count() == 0
+
+
 def test_combined_run_bills_each_payer_once(spark, tmp_root):
     tables, runs = made_up_tables(spark, os.path.join(tmp_root, "in")), os.path.join(tmp_root, "runs")
     done = run_combined_billing(spark, tables, runs, CFG)
