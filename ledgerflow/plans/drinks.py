@@ -121,6 +121,9 @@ class DrinksBilling:
     # Materialise the payers' match outcomes once; worth it when both the invoices
     # and the rejects are produced.
     reuse_outcomes: bool = False
+    # Materialise the typed export once; worth it when its readable and its
+    # unreadable rows are both written.
+    reuse_typed: bool = False
     # Whether amounts are needed; if not, payers are grouped without their days.
     amounts: bool = True
 
@@ -149,7 +152,8 @@ class DrinksBilling:
     # -- intake -----------------------------------------------------------
     @cached_property
     def typed(self) -> DataFrame:
-        return ingest.type_drink_rows(self.bookings_raw)
+        rows = ingest.type_drink_rows(self.bookings_raw)
+        return materialise(rows, "typed-drinks") if self.reuse_typed else rows
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -339,7 +343,7 @@ def run_drinks_billing(
     issued = exports.read_issued_invoices(spark, tables.issued_invoices)
 
     def attempt(store: RunStore) -> dict:
-        run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_unbilled=True, reuse_outcomes=True)
+        run = DrinksBilling.from_tables(spark, tables, cfg, store, first_run, reuse_typed=True, reuse_unbilled=True, reuse_outcomes=True)
         if dry_run:
             return {"preview": run.preview.collect()}
         pending = store.begin(RUN_KIND, cfg.run_date)

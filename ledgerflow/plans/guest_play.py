@@ -44,11 +44,12 @@ class GuestPlayBilling:
     ledger_committed: DataFrame | None = None
     # See DrinksBilling.
     reuse_outcomes: bool = False
+    reuse_typed: bool = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: InputTables, cfg: BillingConfig | None = None,
                     store: RunStore | None = None, first_run: bool = False,
-                    reuse_outcomes: bool = False) -> "GuestPlayBilling":
+                    **choices: bool) -> "GuestPlayBilling":
         cfg = cfg or BillingConfig()
         ledger = read_ledger(spark, tables.court_ledger, first_run, exports.read_court_export,
                              schemas.COURT_COLUMNS, tables.fmt)
@@ -64,12 +65,13 @@ class GuestPlayBilling:
             contact_groups=exports.read_contact_groups(spark, tables.contact_groups),
             issued_raw=issued_with_committed(exports.read_issued_invoices(spark, tables.issued_invoices), store),
             cfg=cfg,
-            reuse_outcomes=reuse_outcomes,
+            **choices,
         )
 
     @cached_property
     def typed(self) -> DataFrame:
-        return ingest.type_court_rows(self.bookings_raw)
+        rows = ingest.type_court_rows(self.bookings_raw)
+        return materialise(rows, "typed-court") if self.reuse_typed else rows
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -187,7 +189,7 @@ def run_guest_play_billing(
     issued = exports.read_issued_invoices(spark, tables.issued_invoices)
 
     def attempt(store: RunStore) -> dict:
-        run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run, reuse_outcomes=True)
+        run = GuestPlayBilling.from_tables(spark, tables, cfg, store, first_run, reuse_typed=True, reuse_outcomes=True)
         if dry_run:
             return {"preview": run.preview.collect()}
         pending = store.begin(RUN_KIND, cfg.run_date)

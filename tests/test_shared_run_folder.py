@@ -85,6 +85,13 @@ def test_a_refused_run_is_numbered_again_but_not_computed_again(spark, tmp_root)
     assert DrinksBilling.from_tables(spark, tables, CFG, RunStore(spark, runs)).invoices.count() == 0
 
 
+def test_a_run_types_its_export_once(spark, tmp_root):
+    tables = made_up_tables(spark, os.path.join(tmp_root, "in"))
+    run = DrinksBilling.from_tables(spark, tables, CFG, reuse_typed=True)
+    assert not {f for f in run.unbilled.inputFiles() if "/drink_bookings" in f}
+    assert spark_rows(run.typed) == spark_rows(DrinksBilling.from_tables(spark, tables, CFG).typed)
+
+
 def test_combined_run_bills_each_payer_once(spark, tmp_root):
     tables, runs = made_up_tables(spark, os.path.join(tmp_root, "in")), os.path.join(tmp_root, "runs")
     done = run_combined_billing(spark, tables, runs, CFG)
