@@ -12,6 +12,7 @@ tasks, because the purchase time and product are part of the key).
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ COURT_MATCH_KEYS = (
     "duration", "amount", "paid_status", "court",
 )
 
+# So many rows are grouped in one task where nearly all rows differ.
+ROWS_PER_TASK = 250_000
+
 
 def unpaid(df: DataFrame, status: str = config.UNPAID_STATUS) -> DataFrame:
     """Rows whose status is exactly the unpaid status (case, blanks and
@@ -99,11 +103,17 @@ def append_rows(ledger: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _counted_together(bookings: DataFrame, ledger: DataFrame, columns) -> DataFrame:
     """Different rows over ``columns`` (null equal to null) with how often each
-    side holds them: one grouping of both tables, no join."""
+    side holds them: one grouping of both tables, no join.
+
+    Nearly all rows differ, so counting them before the shuffle would save nothing
+    and hold most of a file's rows in memory.  Rows are dealt out first, to as many
+    tasks as their number asks for; a task holds equal rows as one.
+    """
     tagged = bookings.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_l")).unionByName(
         ledger.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_l"))
     )
-    return tagged.groupBy(*columns).agg(F.sum("_b").alias("booked"), F.sum("_l").alias("billed"))
+    tasks = ceil(tagged.count() / ROWS_PER_TASK) or 1
+    return tagged.repartition(tasks, *columns).groupBy(*columns).agg(F.sum("_b").alias("booked"), F.sum("_l").alias("billed"))
 
 
 def repeated_rows(bookings: DataFrame, ledger: DataFrame, columns=schemas.DRINK_COLUMNS) -> DataFrame:

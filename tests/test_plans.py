@@ -8,6 +8,7 @@ import inspect
 import pytest
 
 from ledgerflow.jobs import contacts, court, drinks
+from ledgerflow.operators import reconcile
 
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 PYTHON = ("BatchEvalPython", "ArrowEvalPython")
@@ -46,3 +47,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     p = plan(drinks.duplicate_invoice_numbers(spark, small_dir))
     schemas = [line for line in p.splitlines() if "ReadSchema" in line]
     assert schemas and all("total_price" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["ledger_orphans"])
+def test_rows_are_dealt_out_before_they_are_counted(spark, small_dir, monkeypatch, name):
+    whole = getattr(drinks, name)(spark, small_dir)
+    monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 1000)
+    parts = getattr(drinks, name)(spark, small_dir)
+    p = plan(parts)
+    assert p.index("partial_sum") < p.index("Exchange hashpartitioning")
+    assert parts.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+    assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
