@@ -49,7 +49,7 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert schemas and all("total_price" not in s for s in schemas)
 
 
-@pytest.mark.parametrize("name", ["ledger_orphans"])
+@pytest.mark.parametrize("name", ["ledger_orphans", "repeated_bookings"])
 def test_rows_are_dealt_out_before_they_are_counted(spark, small_dir, monkeypatch, name):
     whole = getattr(drinks, name)(spark, small_dir)
     monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 1000)
