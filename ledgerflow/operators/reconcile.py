@@ -53,9 +53,12 @@ def exclude_billed(bookings: DataFrame, ledger: DataFrame, keys=DRINK_MATCH_KEYS
 def mark_billed(bookings: DataFrame, ledger: DataFrame, keys=DRINK_MATCH_KEYS) -> DataFrame:
     """All ``bookings`` with ``billed``: whether a ledger row equals them on ``keys``.
 
-    The ledger's different keys are joined, so no booking is repeated.
+    The ledger's different keys are joined, so no booking is repeated.  Nearly all
+    keys differ, so they are dealt out before equal ones are dropped: no task holds
+    those of a whole file.
     """
-    led = ledger.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct().withColumn("_in_ledger", F.lit(True))
+    led = ledger.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    led = led.repartition(*led.columns).distinct().withColumn("_in_ledger", F.lit(True))
     same = reduce(lambda a, b: a & b, [bookings[k].eqNullSafe(led[f"_{k}"]) for k in keys])
     found = bookings.join(led, same, "left")
     return found.select(*bookings.columns, F.col("_in_ledger").isNotNull().alias("billed"))

@@ -36,6 +36,8 @@ RUN_KIND = "drinks"
 LEDGER = "drinks"  # of the run folder
 # What a run derives from the invoices issued so far.
 FROM_ISSUED = ("issued", "sequences", "high_water", "numbered", "invoices", "items", "outbox", "ledger_delta", "traced", "summary")
+# Parts in which a payer's rows are joined to the payer.
+PAYER_PARTS = 16
 
 Billing = TypeVar("Billing")
 
@@ -296,11 +298,17 @@ class DrinksBilling:
             F.lit(None).cast("string").alias("inv_number"),
         )
         candidates = reconcile.unpaid(self.valid, self.cfg.unpaid_status)
-        marked = reconcile.mark_billed(candidates, self.ledger, self.cfg.ledger_match)
+        ledger = self.ledger
+        if "paid_status" in self.cfg.ledger_match:  # only unpaid rows can equal the candidates
+            ledger = reconcile.unpaid(ledger, self.cfg.unpaid_status)
+        marked = reconcile.mark_billed(candidates, ledger, self.cfg.ledger_match)
         payers = self.match.outcomes.select(*schemas.PAYER, "outcome").join(
             self.numbered.select(*schemas.PAYER, "inv_number"), list(schemas.PAYER), "left"
         )
-        open_ = marked.join(payers, list(schemas.PAYER), "left")
+        # One payer may hold a large share of all rows; in parts they fit any task.
+        part = F.pmod(F.xxhash64("raw_purchased_at", "product", "note"), F.lit(PAYER_PARTS)).alias("_part")
+        parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PAYER_PARTS - 1).cast("bigint"))).alias("_part")
+        open_ = marked.select("*", part).join(payers.select("*", parts), [*schemas.PAYER, "_part"], "left")
         outcome = F.when(F.col("billed"), "billed_before").otherwise(F.col("outcome"))
         number = F.when(~F.col("billed"), F.col("inv_number"))
         return settled.unionByName(ingest.raw_drink_columns(open_, outcome=outcome, inv_number=number))

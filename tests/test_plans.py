@@ -58,3 +58,14 @@ def test_rows_are_dealt_out_before_they_are_counted(spark, small_dir, monkeypatc
     assert p.index("partial_sum") < p.index("Exchange hashpartitioning")
     assert parts.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
     assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
+
+
+def test_ledger_keys_are_dealt_out_before_they_are_grouped(spark):
+    rows = "first_name string, note string"
+    bookings = spark.createDataFrame([("A", None), ("A", None), ("A", "x"), ("B", None)], rows)
+    ledger = spark.createDataFrame([("A", None), ("A", None), ("B", "x")], rows)
+    marked = reconcile.mark_billed(bookings, ledger, ("first_name", "note"))
+    p = plan(marked)
+    assert "Aggregate" in p and "Aggregate" not in p[p.rindex("Exchange hashpartitioning(_first_name"):]
+    assert sorted((r["first_name"], r["note"] or "", r["billed"]) for r in marked.collect()) == [
+        ("A", "", True), ("A", "", True), ("A", "x", False), ("B", "", False)]
