@@ -28,6 +28,9 @@ COURT_MATCH_KEYS = (
 
 # So many rows are grouped in one task where nearly all rows differ.
 ROWS_PER_TASK = 250_000
+# Up to so many shuffle partitions Spark writes rows straight to files; for more it
+# sorts them first, which holds all rows that a task reads in memory.
+UNSORTED_PARTITIONS = 200
 
 
 def unpaid(df: DataFrame, status: str = config.UNPAID_STATUS) -> DataFrame:
@@ -110,12 +113,13 @@ def _counted_together(bookings: DataFrame, ledger: DataFrame, columns) -> DataFr
 
     Nearly all rows differ, so counting them before the shuffle would save nothing
     and hold most of a file's rows in memory.  Rows are dealt out first, to as many
-    tasks as their number asks for; a task holds equal rows as one.
+    tasks as their number asks for and Spark reaches without sorting; a task holds
+    equal rows as one.
     """
     tagged = bookings.select(*columns, F.lit(1).alias("_b"), F.lit(0).alias("_l")).unionByName(
         ledger.select(*columns, F.lit(0).alias("_b"), F.lit(1).alias("_l"))
     )
-    tasks = ceil(tagged.count() / ROWS_PER_TASK) or 1
+    tasks = min(ceil(tagged.count() / ROWS_PER_TASK) or 1, UNSORTED_PARTITIONS)
     return tagged.repartition(tasks, *columns).groupBy(*columns).agg(F.sum("_b").alias("booked"), F.sum("_l").alias("billed"))
 
 

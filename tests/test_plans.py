@@ -60,6 +60,12 @@ def test_rows_are_dealt_out_before_they_are_counted(spark, small_dir, monkeypatc
     assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
 
 
+def test_many_rows_are_dealt_out_without_sorting_them(spark, monkeypatch):
+    monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 1)
+    rows = spark.createDataFrame([(str(i),) for i in range(300)], "note string")
+    assert "200), REPARTITION_BY_NUM" in plan(reconcile.repeated_rows(rows, rows, ["note"]))
+
+
 def test_ledger_keys_are_dealt_out_before_they_are_grouped(spark):
     rows = "first_name string, note string"
     bookings = spark.createDataFrame([("A", None), ("A", None), ("A", "x"), ("B", None)], rows)
