@@ -11,6 +11,8 @@ that agree in r words are below one node of depth r.  A node repeats further to
 left where its suffixes also follow on equal words; both together give the repeats of
 a full window.  Groups hold about :data:`GROUP_SUFFIXES` suffixes.  A prefix with more
 is lengthened to the whole window, where suffixes need no subtree but only counting.
+Equal windows that a task holds at once are repeats by that alone; only one of them goes
+on to be counted with those of other tasks.
 """
 
 from __future__ import annotations
@@ -144,24 +146,49 @@ def _in_subtrees(passages: DataFrame, groups: int, window: int) -> DataFrame:
     return dealt.groupBy("group").applyInArrow(grow, "row_a long, row_b long, start int, stop int")
 
 
+def whole_windows(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The different windows of ``part``'s passages (start, key, check) with their copies
+    in it, and without a key the words of each passage that windows with copies cover.
+
+    All windows of a passage hold its suffix's prefix, so what they cover has no gaps.
+    """
+    words = Words(part["passage"])
+    hashes = words.hashes()
+    of = np.repeat(np.arange(len(part)), np.diff(words.first))
+    at = np.flatnonzero(np.arange(len(hashes)) + window <= words.first[1:][of])
+    of = of[at]
+    start = part["place"].to_numpy()[of] + at - words.first[of]
+    keys = np.stack([hash_ranges(hashes, at, at + window), hash_ranges(mix(hashes), at, at + window)], axis=1)
+    node = _below(*_nodes(keys, np.full(len(keys), 2)), 2)
+    copies = np.bincount(node)[node]
+    one = np.unique(node, return_index=True)[1]
+    again = np.flatnonzero(copies > 1)
+    low = again[np.diff(of[again], prepend=-1) > 0]
+    high = again[np.diff(of[again], append=len(part)) > 0]
+    rows = pa.array(np.append(of[one], of[low]))
+    no_key = np.arange(len(rows)) >= len(one)
+    columns = {name: part[name].take(rows) for name in _ROW}
+    columns |= {"start": np.append(start[one], start[low]).astype(np.int32), "stop": (np.append(start[one], start[high]) + window).astype(np.int32)}
+    for name, values in zip(("key", "check"), keys[one].view(np.int64).T, strict=True):
+        columns[name] = pa.array(np.append(values, np.zeros(len(low), np.int64)), mask=no_key)
+    return pa.record_batch(columns | {"copies": np.append(copies[one], copies[low])})
+
+
 def _by_whole_windows(passages: DataFrame, window: int) -> DataFrame:
     """Repeated ranges of words (row, start, stop) around very frequent prefixes."""
 
     def lengthen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "passage", _SLICE):
-                words = Words(part["passage"])
-                hashes, counts = words.hashes(), np.diff(words.first)
-                of = np.repeat(np.arange(len(part)), counts)
-                at = np.flatnonzero(np.arange(len(hashes)) + window <= words.first[1:][of])
-                of = of[at]
-                start = part["place"].to_numpy()[of] + at - words.first[of]
-                keys = {"key": hash_ranges(hashes, at, at + window).view(np.int64), "check": hash_ranges(mix(hashes), at, at + window).view(np.int64)}
-                yield pa.record_batch({name: part[name].take(pa.array(of)) for name in _ROW} | {"start": start.astype(np.int32)} | keys)
-
-    windows = passages.mapInArrow(lengthen, "row_a long, row_b long, start int, key long, check long")
-    again = windows.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return windows.join(again, ["key", "check"], "left_semi").select(*_ROW, "start", (F.col("start") + window).alias("stop"))
+                yield whole_windows(part, window)
+
+    found = passages.mapInArrow(lengthen, "row_a long, row_b long, start int, stop int, key long, check long, copies long")
+    found = materialise(found, "whole-windows")
+    windows = found.where("key is not null")
+    again = windows.groupBy("key", "check").agg(F.sum("copies").alias("n")).where("n > 1")
+    elsewhere = windows.where("copies = 1").join(again, ["key", "check"], "left_semi")
+    covered = [*_ROW, "start", "stop"]
+    return found.where("key is null").select(*covered).union(elsewhere.select(*covered))
 
 
 def remove_repeats(
