@@ -3,8 +3,10 @@
 Suffixes of the texts, as sequences of words, are grouped by a prefix, and each
 group grows a subtree of its own.  Not every suffix is needed: of each window of
 words the one whose first :data:`PREFIX` words hash lowest stands for the window,
-and equal windows choose alike.  A suffix whose prefix occurs once is dropped before
-any text moves.  The others take along the words around them.
+and equal windows choose alike.  A phrase said over and over gives a suffix each time,
+with the same windows; those that a task holds at once are repeats by that alone, and one
+of them goes on.  A suffix whose prefix then occurs once is dropped before any text moves.
+The others take along the words around them.
 
 Sorted suffixes with the lengths of their common beginnings are the subtree: suffixes
 that agree in r words are below one node of depth r.  A node repeats further to the
@@ -36,12 +38,12 @@ _ROW = ["row_a", "row_b"]  # two hashes of id and text; equal rows share them an
 _SUFFIX = "place int, lead int, start int, stop int, prefix long"
 
 
-def choose_suffixes(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def choose_suffixes(hashes: np.ndarray, texts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The suffixes that stand for the windows of each text: the first word of their
     first window, their own first word, the end of their last window, and a hash of
-    their prefix."""
-    hashes, size = words.hashes(), min(PREFIX, window)
-    ends = np.repeat(words.first[1:], np.diff(words.first))  # of each word's text
+    their prefix.  Text ``i`` has the words ``texts[i]`` to ``texts[i + 1]``."""
+    size = min(PREFIX, window)
+    ends = np.repeat(texts[1:], np.diff(texts))  # of each word's text
     windows = np.flatnonzero(np.arange(len(hashes)) + window <= ends)
     if not len(windows):
         return windows, windows, windows, np.zeros(0, np.uint64)
@@ -102,6 +104,29 @@ def repeats_around(hashes: np.ndarray, first: np.ndarray, lead: np.ndarray, wind
     return before, onward
 
 
+def _equal(keys: np.ndarray) -> np.ndarray:
+    """A number for each row of ``keys``, the same for equal rows."""
+    return _below(*_nodes(keys, np.full(len(keys), keys.shape[1])), keys.shape[1])
+
+
+def _range_keys(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """128 bits that tell ranges of words apart."""
+    return np.stack([hash_ranges(hashes, start, stop), hash_ranges(mix(hashes), start, stop)], axis=1)
+
+
+def settle_equal(hashes: np.ndarray, texts: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One suffix of those with the same windows, and the ranges of words (start, stop)
+    that suffixes with copies cover, joined where they meet within a text.
+
+    The windows of suffix ``i`` cover the words ``first[i]`` to ``end[i]``.
+    """
+    same = _equal(_range_keys(hashes, first, end))
+    again = np.bincount(same)[same] > 1
+    start, stop = first[again], end[again]
+    opens = (start > np.append(-1, stop)[:-1]) | (np.diff(np.searchsorted(texts, start, "right"), prepend=-1) > 0)
+    return np.sort(np.unique(same, return_index=True)[1]), start[opens], stop[np.append(opens, True)[1:]]
+
+
 def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of ``data`` one after the other, and where each ends."""
     ends = np.cumsum(sizes)
@@ -158,8 +183,8 @@ def whole_windows(part: pa.RecordBatch, window: int) -> pa.RecordBatch:
     at = np.flatnonzero(np.arange(len(hashes)) + window <= words.first[1:][of])
     of = of[at]
     start = part["place"].to_numpy()[of] + at - words.first[of]
-    keys = np.stack([hash_ranges(hashes, at, at + window), hash_ranges(mix(hashes), at, at + window)], axis=1)
-    node = _below(*_nodes(keys, np.full(len(keys), 2)), 2)
+    keys = _range_keys(hashes, at, at + window)
+    node = _equal(keys)
     copies = np.bincount(node)[node]
     one = np.unique(node, return_index=True)[1]
     again = np.flatnonzero(copies > 1)
@@ -191,6 +216,13 @@ def _by_whole_windows(passages: DataFrame, window: int) -> DataFrame:
     return found.where("key is null").select(*covered).union(elsewhere.select(*covered))
 
 
+def _placed(part: pa.RecordBatch, of: np.ndarray, place: np.ndarray, lead: np.ndarray, start: np.ndarray, stop: np.ndarray, prefix: pa.Array) -> pa.RecordBatch:
+    """Places in the texts ``of`` a part, with the hashes that name those texts."""
+    columns = {name: part[name].take(pa.array(of)) for name in _ROW}
+    columns |= {name: p.astype(np.int32) for name, p in (("place", place), ("lead", lead), ("start", start), ("stop", stop))}
+    return pa.record_batch(columns | {"prefix": prefix})
+
+
 def remove_repeats(
     documents: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text", group_suffixes: int = GROUP_SUFFIXES
 ) -> DataFrame:
@@ -208,20 +240,27 @@ def remove_repeats(
         for batch in batches:
             for part in text_slices(batch, "text", _SLICE):
                 words = Words(part["text"])
-                first, at, end, prefix = choose_suffixes(words, window)
+                hashes = words.hashes()
+                first, at, end, prefix = choose_suffixes(hashes, words.first, window)
+                one, start, stop = settle_equal(hashes, words.first, first, end)
+                first, at, end, prefix = first[one], at[one], end[one], prefix[one]
                 of = np.searchsorted(words.first, first, "right") - 1
                 begin = words.offsets[of]
-                places = {"place": first - words.first[of], "lead": at - first, "start": words.starts[first] - begin, "stop": words.ends[end - 1] - begin}
-                columns = {name: part[name].take(pa.array(of)) for name in _ROW} | {name: p.astype(np.int32) for name, p in places.items()}
-                yield pa.record_batch(columns | {"prefix": prefix.view(np.int64)})
-
-    suffixes = materialise(texts.mapInArrow(find, f"row_a long, row_b long, {_SUFFIX}"), "suffixes")
+                places = first - words.first[of], at - first, words.starts[first] - begin, words.ends[end - 1] - begin
+                yield _placed(part, of, *places, pa.array(prefix.view(np.int64)))
+                of = np.searchsorted(words.first, start, "right") - 1
+                start, stop = start - words.first[of], stop - words.first[of]
+                yield _placed(part, of, start, np.zeros_like(start), start, stop, pa.nulls(len(of), pa.int64()))
+
+    # Rows without a prefix are settled repeats; their start and stop count words, not bytes.
+    found = materialise(texts.mapInArrow(find, f"row_a long, row_b long, {_SUFFIX}"), "suffixes")
+    suffixes, settled = found.where("prefix is not null"), found.where("prefix is null").select(*_ROW, "start", "stop")
     often = suffixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = materialise(suffixes.join(often, "prefix"), "shared-suffixes")
     groups = shared.count() // group_suffixes + 1
     trees = _in_subtrees(_passages(texts, shared.where(F.col("n") <= group_suffixes)), groups, window)
     counted = _by_whole_windows(_passages(texts, shared.where(F.col("n") > group_suffixes)), window)
-    repeated = trees.union(counted).groupBy(*_ROW).agg(F.collect_set(F.struct("start", "stop")).alias("repeated"))
+    repeated = settled.union(trees).union(counted).groupBy(*_ROW).agg(F.collect_set(F.struct("start", "stop")).alias("repeated"))
 
     kind = texts.schema["doc_id"].dataType.simpleString()
 
